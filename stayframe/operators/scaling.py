@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,11 +42,15 @@ def fit_scaler(df: DataFrame, columns: Sequence[str]) -> ScalerStats:
     return ScalerStats(tuple(columns), means, sds)
 
 
+def scaled_expressions(stats: ScalerStats) -> dict[str, Column]:
+    """(x - mean) / sd per column, with a divisor of 1 for sd 0."""
+    return {
+        c: (F.col(c).cast("double") - F.lit(m)) / F.lit(s if s > 0 else 1.0)
+        for c, m, s in stats.as_rows()
+    }
+
+
 def apply_scaler(df: DataFrame, stats: ScalerStats, rename: dict[str, str] | None = None) -> DataFrame:
     """Replace (or add, when renamed) each column by (x - mean) / sd."""
     rename = rename or {}
-    out = {}
-    for c, m, s in stats.as_rows():
-        divisor = s if s > 0 else 1.0
-        out[rename.get(c, c)] = (F.col(c).cast("double") - F.lit(m)) / F.lit(divisor)
-    return df.withColumns(out)
+    return df.withColumns({rename.get(c, c): e for c, e in scaled_expressions(stats).items()})
