@@ -21,11 +21,13 @@ whose per-row arithmetic never depends on the other rows in the batch.
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,10 @@ from stayframe.operators.sampling import hash_order
 ROWS_PER_BLOCK = 256
 log = logging.getLogger("stayframe.kernel")
 
+# The UDFs below call this module's NumPy helpers; shipping them with the
+# UDF means executors need NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def squared_distances(x: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """|x_i - l_j|^2 row by row; each row's values depend only on that row."""

@@ -1,0 +1,65 @@
+"""Linear soft-margin classifier on the raw features: the same objective and
+calibration as the kernel model without the kernel, so comparing the two
+isolates what the kernel adds.
+
+The fitted margin ``b + sum_j w_j x_j`` is an ordinary column expression, so
+scoring stays inside whole-stage code generation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stayframe import preset
+from stayframe.operators.calibration import PlattScaler, fit_platt
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    feature_cols: tuple[str, ...]
+    weights: tuple[float, ...]
+    intercept: float
+
+    def margin_column(self) -> Column:
+        terms = [F.col(c).cast("double") * F.lit(w) for c, w in zip(self.feature_cols, self.weights)]
+        return reduce(lambda a, b: a + b, terms, F.lit(self.intercept))
+
+
+def fit_linear_svm(train: DataFrame, feature_cols: Sequence[str], label: str = "label", c: float = preset.SVM_C,
+                   n_rows: int | None = None, max_iter: int = 50, tol: float = 1e-4) -> LinearModel:
+    n = n_rows if n_rows is not None else train.count()
+    data = VectorAssembler(inputCols=list(feature_cols), outputCol="_x").transform(
+        train.select(F.col(label).cast("double").alias("_y"), *feature_cols)
+    ).select("_y", "_x")
+    svc = LinearSVC(featuresCol="_x", labelCol="_y", regParam=1.0 / (c * max(n, 1)), maxIter=max_iter, tol=tol,
+                    standardization=False, fitIntercept=True)
+    fitted = svc.fit(data)
+    return LinearModel(tuple(feature_cols), tuple(float(w) for w in fitted.coefficients.toArray()), float(fitted.intercept))
+
+
+def fit_calibrated_linear_svm(train: DataFrame, feature_cols: Sequence[str], n_folds: int = preset.N_FOLDS,
+                              c: float = preset.SVM_C, max_iter: int = 50, tol: float = 1e-4,
+                              parallelism: int = 8) -> tuple[LinearModel, PlattScaler]:
+    """Fit on all of ``train`` and calibrate with Platt scaling on five-fold
+    out-of-fold margins (``train`` needs ``label`` and ``fold``)."""
+    counts = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+
+    def run(k: int | None):
+        if k is None:
+            return fit_linear_svm(train, feature_cols, "label", c, total, max_iter, tol)
+        model = fit_linear_svm(train.where(F.col("fold") != k), feature_cols, "label", c, total - counts.get(k, 0), max_iter, tol)
+        return train.where(F.col("fold") == k).select("label", model.margin_column().alias("margin"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, [*range(n_folds), None]))
+    oof = reduce(lambda a, b: a.unionByName(b), results[:-1])
+    return results[-1], fit_platt(oof)
