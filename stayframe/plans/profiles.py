@@ -14,6 +14,7 @@ from stayframe.operators import latest, profiling
 from stayframe.operators.families import record_families as families_of
 from stayframe.operators.features import stay_labels
 from stayframe.sources import tables
+from stayframe.streaming.activity import stay_activity as activity_of
 
 HORIZON_MINUTES = 1440.0
 
@@ -130,6 +131,12 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_coverage(_log(spark, data_dir), stay_labels(tables.stay_outcomes(spark, data_dir)))
 
 
+def stay_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stay: all records, late lab and chart records and the greatest
+    offset, in one batch; the streamed version must end equal to it."""
+    return activity_of(_log(spark, data_dir))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_balance(tables.stay_outcomes(spark, data_dir))
 

@@ -8,6 +8,8 @@ import math
 
 import pytest
 
+from stayframe import preset
+from stayframe.operators.blocks import chart_latest_discovered, chart_latest_pivot, fit_chart_vocabulary, slugged
 from stayframe.operators.features import feature_table, unscaled_features
 from stayframe.sources.tables import RECORD_LOG_SCHEMA
 
@@ -102,3 +104,20 @@ def test_null_offsets_duplicates_and_null_stay(spark, hand):
     # Any offset beats a null one: stay 1 keeps its row at offset 10.
     one = [r for r in rows if r["patientunitstayid"] == 1][0]
     assert one["cap_normal"] == 1 and one["cap_gt_2s"] == 0
+
+
+def test_discovered_chart_pivot(spark, hand):
+    assert slugged(["pH", "ph", "< 2 seconds", "> 2 seconds"]) == [
+        ("< 2 seconds", "2_seconds"), ("> 2 seconds", "2_seconds_2"), ("pH", "ph"), ("ph", "ph_2")]
+    vocab = fit_chart_vocabulary(hand)
+    assert vocab == [("GCS Total", "gcs_total"), ("Heart Rate", "heart_rate")]
+    found = by_stay(chart_latest_discovered(hand))
+    fixed = by_stay(chart_latest_pivot(hand))
+    assert set(found) == set(fixed)
+    for stay, row in found.items():
+        for _, s in vocab:
+            for kind in ("value", "time", "flag"):
+                assert row[f"{kind}_{s}"] == fixed[stay][f"{kind}_{s}"]
+    assert len(preset.CHART_TYPES) == 10
+    with pytest.raises(ValueError):
+        fit_chart_vocabulary(hand, max_types=1)
