@@ -144,3 +144,37 @@ def test_late_records_independent_of_chunk(spark, odd_log):
     a = rows_set(late_records(odd_log, chunk=1 << 16))
     b = rows_set(late_records(odd_log, chunk=97))
     assert a == b
+
+
+def test_features_do_not_depend_on_row_order(spark, odd_log):
+    from stayframe.operators.features import unscaled_features
+
+    shuffled = odd_log.repartition(13).orderBy(F.rand(5))
+    assert rows_set(unscaled_features(shuffled)) == rows_set(unscaled_features(odd_log))
+
+
+def test_approximate_quantiles_and_distinct_counts(spark, odd_log):
+    from stayframe.operators.latest import measure_rows
+    from stayframe.operators.profiling import distinct_stays_approx, lab_quantiles_approx
+
+    labs = odd_log.where(F.col("labname").isNotNull() & F.col("labresult").isNotNull())
+    values: dict[str, list[float]] = {}
+    for r in labs.select("labname", "labresult").collect():
+        values.setdefault(r[0], []).append(r[1])
+    for r in lab_quantiles_approx(odd_log).collect():
+        xs = sorted(values[r["labname"]])
+        n = len(xs)
+        assert r["n_results"] == n
+        for p, col in [(0.01, "p01"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")]:
+            v = r[col]
+            assert v in xs
+            lo, hi = xs.index(v), n - 1 - xs[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+    exact = {
+        (r["family"], r["measure"]): r["n"]
+        for r in measure_rows(odd_log, ("lab", "chart")).groupBy("family", "measure")
+        .agg(F.countDistinct("patientunitstayid").alias("n")).collect()
+    }
+    for r in distinct_stays_approx(odd_log).collect():
+        n = exact[(r["family"], r["measure"])]
+        assert abs(r["n_stays_approx"] - n) <= 0.05 * n
