@@ -168,7 +168,8 @@ def fit_at_gamma(train_rows: DataFrame, gamma: float, settings: TrainingSettings
 def train(records: DataFrame, outcomes: DataFrame, model_dir: str, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
     """The full training run; the model is saved under ``model_dir``."""
     spark = records.sparkSession
-    rows = materialize(split_and_fold(labelled_feature_rows(records, outcomes), settings))
+    labelled = materialize(labelled_feature_rows(records, outcomes))
+    rows = materialize(split_and_fold(labelled, settings))
     state = FeatureState.fit(rows.where(F.col("split") == "train"))
     scaled = state.transform(rows)
     train_rows = materialize(scaled.where(F.col("split") == "train"))
