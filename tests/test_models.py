@@ -87,3 +87,13 @@ def test_batch_score_and_alignment(spark, small):
     template = tables.submission_template(spark, small)
     assert aligned.count() == template.count()
     assert {r[0] for r in aligned.select(preset.STAY).collect()} == {r[0] for r in template.select(preset.STAY).collect()}
+
+
+def test_feature_drift_training_side_is_standardized(spark, small):
+    from stayframe.plans.features import feature_drift
+
+    rows = {r["feature"]: r for r in feature_drift(spark, small).collect()}
+    assert set(rows) == set(preset.FEATURES)
+    for c in preset.SCALED_FEATURES:
+        assert abs(rows[c]["train_mean"]) < 1e-9
+        assert abs(rows[c]["train_sd"] - 1.0) < 1e-9 or rows[c]["train_sd"] == 0.0
