@@ -23,7 +23,7 @@ def latest_event_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): latest event per (user, type) by row_number.
+# Oracle SQL (DuckDB): latest event per (user, type) by row_number.
 LATEST_EVENT_PIVOT_SQL = """
 WITH l AS (
   SELECT user_id, event_type, value,

@@ -71,7 +71,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_folds(stays).select(preset.STAY, "label", "fold")
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Oracle SQL (DuckDB, tables as views under their names).
 
 LABELLED_STAYS_SQL = """
 SELECT patientunitstayid, CAST(min(hospitaldischargestatus) AS INTEGER) AS label FROM stay_outcomes

@@ -50,7 +50,7 @@ def score_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scores(spark, out)
 
 
-# Reference SQL (DuckDB) for the validation rules.
+# Oracle SQL (DuckDB) for the validation rules.
 _TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 _NFAM = (
     "(CASE WHEN admissionheight IS NOT NULL OR admissionweight IS NOT NULL OR age IS NOT NULL OR ethnicity IS NOT NULL "

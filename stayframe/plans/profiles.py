@@ -141,7 +141,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_balance(tables.stay_outcomes(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Oracle SQL (DuckDB, tables as views under their names).
 
 TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 IS_NUMERIC = r"regexp_matches(" + TRIM.format(x="{x}") + r", '^[+-]?[0-9]+(\.[0-9]+)?$')"
