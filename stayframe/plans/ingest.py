@@ -4,8 +4,10 @@ validation with a quarantine table, and the headed score CSV."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayframe.operators.validation import split_clean
+from stayframe import preset
+from stayframe.operators.validation import with_failures
 from stayframe.session import fresh_path
 from stayframe.sources import tables
 from stayframe.sources.csv_io import read_outcome_csv, read_record_log_csv, read_scores, write_quarantine, write_scores, write_table
@@ -28,19 +30,28 @@ def ingest_outcome_csv(spark: SparkSession, csv_path: str, out_path: str, quaran
     return spark.read.schema(tables.OUTCOME_SCHEMA).parquet(out_path)
 
 
-def validate_records(records: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write failing (row_id, rule) pairs to a quarantine table and clean
-    rows to their own table; returns the quarantine."""
-    clean, failed = split_clean(records)
-    write_table(failed, quarantine_path)
-    write_table(clean, clean_path)
-    return records.sparkSession.read.parquet(quarantine_path)
+def validate_records(records: DataFrame, out_path: str) -> DataFrame:
+    """Check every record once and write one table partitioned by status:
+    ``status=quarantine`` holds the failing rows with the rules they break,
+    ``status=clean`` the rows that pass on. Returns one row per (row_id,
+    rule) of the quarantine."""
+    checked = with_failures(records).withColumn(
+        "status", F.when(F.size("failures") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    checked.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    spark = records.sparkSession
+    stored = spark.read.parquet(out_path)
+    return stored.where(F.col("status") == "quarantine").select(preset.ROW_ID, F.explode("failures").alias("rule"))
+
+
+def clean_records(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rows of a validated table that broke no rule."""
+    return spark.read.parquet(out_path).where(F.col("status") == "clean").drop("failures", "status")
 
 
 def record_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule each training record breaks, written as a quarantine."""
-    base = fresh_path(spark, "validation")
-    return validate_records(tables.train_records(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
+    return validate_records(tables.train_records(spark, data_dir), fresh_path(spark, "validation"))
 
 
 def score_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,14 @@ def test_approximate_quantiles_and_distinct_counts(spark, odd_log):
     for r in distinct_stays_approx(odd_log).collect():
         n = exact[(r["family"], r["measure"])]
         assert abs(r["n_stays_approx"] - n) <= 0.05 * n
+
+
+def test_batch_validation_writes_one_partitioned_table(spark, odd_log):
+    from stayframe.plans.ingest import clean_records, validate_records
+
+    out = scratch() + "/validated"
+    quarantine = validate_records(odd_log, out)
+    assert rows_set(quarantine) == rows_set(validation.failures(odd_log))
+    clean = clean_records(spark, out)
+    assert clean.count() + quarantine.select("row_id").distinct().count() == odd_log.count()
+    assert sorted(clean.columns) == sorted(odd_log.columns)
