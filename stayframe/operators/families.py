@@ -36,15 +36,11 @@ def demographic_rows(df: DataFrame, stay: str = preset.STAY) -> DataFrame:
 def record_families(df: DataFrame) -> DataFrame:
     """One row per (row_id, family) the row belongs to; no row when none.
 
-    One pass: an array of the families whose markers are set, exploded.
+    One pass: an array with each family whose markers are set (null
+    otherwise), exploded, nulls dropped.
     """
-    fams = F.filter(
-        F.array(*[F.when(in_family(f), F.lit(f)) for f in FAMILIES]),
-        lambda x: x.isNotNull(),
-    )
-    return df.select(
-        preset.ROW_ID, preset.STAY, F.explode(fams).alias("family")
-    )
+    fams = F.array(*[F.when(in_family(f), F.lit(f)) for f in FAMILIES])
+    return df.select(preset.ROW_ID, preset.STAY, F.explode(fams).alias("family")).where(F.col("family").isNotNull())
 
 
 def family_flags(prefix: str = "is_") -> list[Column]:

@@ -81,13 +81,12 @@ def measure_rows(df: DataFrame, families: Sequence[str] = ("lab", "chart", "capi
             ),
         ),
     }
-    items = F.filter(
-        F.array(*[parts[f] for f in families]),
-        lambda x: x.isNotNull() & x["measure"].isNotNull(),
-    )
+    # Explode the plain array and drop the nulls afterwards: a lambda filter
+    # on the array would run outside whole-stage code generation.
     return (
         df.where(F.col(preset.STAY).isNotNull())
-        .select(preset.STAY, preset.ROW_ID, preset.OFFSET, F.explode(items).alias("m"))
+        .select(preset.STAY, preset.ROW_ID, preset.OFFSET, F.explode(F.array(*[parts[f] for f in families])).alias("m"))
+        .where(F.col("m").isNotNull() & F.col("m")["measure"].isNotNull())
         .select(
             preset.STAY, "m.family", "m.measure", preset.ROW_ID, preset.OFFSET,
             "m.value_num", "m.value_text",

@@ -11,15 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-def _bucket_of(value: Column, bounds: Sequence[float]) -> Column:
+def _with_bucket(df: DataFrame, order: str, bounds: Sequence[float]) -> DataFrame:
+    """Add ``_b``: the number of bounds at or below ``order`` (a binary
+    search in the JVM)."""
     if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b <= value))
+        return df.withColumn("_b", F.lit(0))
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="_bd", handleInvalid="keep").transform(df)
+    return bucketed.withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
 
 
 def prefix_sums(df: DataFrame, order: str, cols: Sequence[str], n_buckets: int = 256) -> DataFrame:
@@ -27,7 +32,7 @@ def prefix_sums(df: DataFrame, order: str, cols: Sequence[str], n_buckets: int =
     ``order`` value. ``order`` must be distinct per row."""
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(df.approxQuantile(order, probs, 1.0 / (4 * n_buckets)))) if n_buckets > 1 else []
-    rows = df.withColumn("_b", _bucket_of(F.col(order), bounds))
+    rows = _with_bucket(df, order, bounds)
     totals = rows.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_s_{c}") for c in cols])
