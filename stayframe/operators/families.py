@@ -41,8 +41,3 @@ def record_families(df: DataFrame) -> DataFrame:
     """
     fams = F.array(*[F.when(in_family(f), F.lit(f)) for f in FAMILIES])
     return df.select(preset.ROW_ID, preset.STAY, F.explode(fams).alias("family")).where(F.col("family").isNotNull())
-
-
-def family_flags(prefix: str = "is_") -> list[Column]:
-    """One boolean column per family, for counting rows per family."""
-    return [in_family(f).alias(f"{prefix}{f}") for f in FAMILIES]

@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,8 +162,3 @@ def fit_kernel_svm(train: DataFrame, feature_cols: Sequence[str], label: str, ga
         mapped.unpersist()
     w = np.asarray(fitted.coefficients.toArray(), dtype=float)
     return KernelModel(float(gamma), lm, proj @ w, float(fitted.intercept), tuple(feature_cols))
-
-
-def margins_from_vectors(predictions: DataFrame, raw_col: str = "rawPrediction") -> Column:
-    """The class-1 margin of a Spark ML linear classifier's raw prediction."""
-    return vector_to_array(predictions[raw_col])[1]
