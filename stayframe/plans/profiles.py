@@ -44,90 +44,112 @@ def latest_before_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of each categorical field, null included, with row and distinct-stay counts."""
     return profiling.category_vocabulary(_log(spark, data_dir))
 
 
 def age_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw age text of demographic rows with the integer age the features use."""
     return profiling.age_parsing(_log(spark, data_dir))
 
 
 def demographic_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays with two or more demographic rows and whether the copies agree."""
     return profiling.demographic_duplicates(_log(spark, data_dir))
 
 
 def stays_without_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays with records but no demographic row; they drop out of the feature table."""
     return profiling.stays_without_demographics(_log(spark, data_dir))
 
 
 def stay_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stay: rows per family, all rows, and the smallest and greatest offset."""
     return profiling.stay_time_span(_log(spark, data_dir))
 
 
 def top_stays_by_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stays with the most rows and their share of the log, to spot skewed keys."""
     return profiling.top_stays_by_records(_log(spark, data_dir))
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of records equal in every column but row_id."""
     return profiling.duplicate_records(_log(spark, data_dir))
 
 
 def tied_latest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab and chart groups whose greatest offset is held by several rows."""
     return profiling.tied_latest_groups(_log(spark, data_dir))
 
 
 def all_null_offset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capillary, lab and chart groups in which no row has an offset."""
     return profiling.all_null_offset_groups(_log(spark, data_dir))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family, lab and chart rows that arrived after a later reading of their group."""
     return profiling.late_records(_log(spark, data_dir))
 
 
 def chart_measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stay and chart type: rows, rows with a value, first and last offset."""
     return profiling.chart_measure_counts(_log(spark, data_dir))
 
 
 def chart_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart values that are not numbers, per chart type, kept exactly."""
     return profiling.chart_text_values(_log(spark, data_dir))
 
 
 def chart_types_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct chart types with row and distinct-stay counts."""
     return profiling.chart_types_present(_log(spark, data_dir))
 
 
 def chart_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chart type: numeric and text value counts with mean, min and max."""
     return profiling.chart_value_stats(_log(spark, data_dir))
 
 
 def lab_result_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab name and unit: rows, results, mean, sample deviation, min and max."""
     return profiling.lab_result_stats(_log(spark, data_dir))
 
 
 def lab_unit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab name over both logs: each unit's share of rows and the number of units."""
     return profiling.lab_unit_mix(_log(spark, data_dir), tables.score_records(spark, data_dir))
 
 
 def lab_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of lab results per test."""
     return profiling.lab_quantiles_approx(_log(spark, data_dir))
 
 
 def distinct_stays_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lab test and chart type: exact rows and approximate distinct stays."""
     return profiling.distinct_stays_approx(_log(spark, data_dir))
 
 
 def gcs_sentinel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays whose latest GCS Total is the unable-to-score text, with earlier numeric readings."""
     return profiling.gcs_sentinel_latest(_log(spark, data_dir))
 
 
 def train_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chart type: numeric latest values and their means in the training and scoring logs."""
     return profiling.train_score_drift(_log(spark, data_dir), tables.score_records(spark, data_dir))
 
 
 def template_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per template stay: demographic and total rows in the scoring log, and whether it can be scored."""
     return profiling.template_coverage(tables.submission_template(spark, data_dir), tables.score_records(spark, data_dir))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays with demographics or outcome rows, with label counts, resolved label and conflicts."""
     return profiling.label_coverage(_log(spark, data_dir), stay_labels(tables.stay_outcomes(spark, data_dir)))
 
 
@@ -138,6 +160,7 @@ def stay_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome value, null included: rows, distinct stays and share of stays."""
     return profiling.class_balance(tables.stay_outcomes(spark, data_dir))
 
 

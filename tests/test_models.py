@@ -5,6 +5,7 @@ training row twice."""
 
 from __future__ import annotations
 
+import logging
 import math
 import os
 
@@ -16,8 +17,10 @@ from stayframe import preset
 from stayframe.operators.features import unscaled_features
 from stayframe.plans import models, scoring
 from stayframe.plans.features import feature_drift
+from stayframe.plans.run import train_then_score
 from stayframe.plans.training import TrainedModel, training_run
 from stayframe.sources import tables
+from stayframe.sources.tables import table_path
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +99,15 @@ def test_feature_drift_training_side_is_standardized(spark, small):
     for c in preset.SCALED_FEATURES:
         assert abs(rows[c]["train_mean"]) < 1e-9
         assert abs(rows[c]["train_sd"] - 1.0) < 1e-9 or rows[c]["train_sd"] == 0.0
+
+
+def test_train_then_score_resumes_from_saved_model(spark, small, run, tmp_path, caplog):
+    caplog.set_level(logging.INFO, logger="stayframe.run")
+    out = train_then_score(
+        spark, table_path(small, "train_records"), table_path(small, "stay_outcomes"),
+        table_path(small, "score_records"), run.model_dir, str(tmp_path / "pred"),
+    )
+    got = sorted((r[0], r[1]) for r in out.collect())
+    expected = sorted((r[0], r[1]) for r in scoring.batch_score(spark, small).collect())
+    assert got == expected
+    assert "loading the saved model" in caplog.text
