@@ -65,7 +65,9 @@ def grid_search(train: DataFrame, feature_cols: Sequence[str], gammas: Sequence[
     ``fold`` columns."""
     counts = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
-    landmarks = {k: pick_landmarks(train.where(F.col("fold") != k), feature_cols, m, seed) for k in range(n_folds)}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_folds))) as pool:
+        picked = pool.map(lambda k: pick_landmarks(train.where(F.col("fold") != k), feature_cols, m, seed), range(n_folds))
+        landmarks = dict(zip(range(n_folds), picked))
 
     def run(task: tuple[int, float]) -> FoldResult:
         k, g = task
