@@ -28,7 +28,7 @@ def merge_latest(table: KeyedTable, rows: DataFrame) -> int:
     """Merge records (raw log rows) into the latest-reading state table."""
     candidates = latest_per_measure(measure_rows(rows)).persist()
     try:
-        return table.upsert(candidates, keep_latest(latest_key))
+        return table.upsert(candidates, keep_latest(latest_key), unique_keys=True)
     finally:
         candidates.unpersist()
 
