@@ -111,3 +111,11 @@ def test_train_then_score_resumes_from_saved_model(spark, small, run, tmp_path,
     expected = sorted((r[0], r[1]) for r in scoring.batch_score(spark, small).collect())
     assert got == expected
     assert "loading the saved model" in caplog.text
+
+
+def test_calibration_by_fold(spark, small, run):
+    rows = models.calibration_by_fold(spark, small).collect()
+    assert sorted((r["fold"] is None, r["fold"]) for r in rows) == [(False, k) for k in range(5)] + [(True, None)]
+    pooled = [r for r in rows if r["fold"] is None][0]
+    assert pooled["n_fit_rows"] == run.train_rows.count()
+    assert all(math.isfinite(r["a"]) and math.isfinite(r["b"]) for r in rows)
