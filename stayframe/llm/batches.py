@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,7 @@ def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Rows]:
 
 def map_texts(
     docs: DataFrame,
-    columns: list[str],
+    columns: list[str | Column],
     work: Callable[[Iterator[Rows]], Iterator[Rows]],
     schema: str,
 ) -> DataFrame:

@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm.batches import documents
+from stayframe.llm.columns import once
 from stayframe.session import materialize
 
-SPACE = r"[\x20\x09-\x0D]+"
+#: What parts words, apart from the blank.
+SPACES = "\t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
 #: Labelled documents that the rules are learnt from, at most.
 LEARN_FROM = 20_000
@@ -32,11 +35,10 @@ PRECISION = 0.97
 #: What rules look at, by name, from the columns of ``text_statistics``.
 FEATURES = {
     "n_words": "n_words",
-    "word_length": "word_chars / n_words",
-    "symbol_share": "n_symbols / word_chars",
-    "repeated_lines": "n_dup_lines / n_words",
-    "repeated_words": "n_repeat_words / n_words",
-    "distinct_words": "n_distinct / n_words",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_words, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
 }
 
 
@@ -58,18 +60,14 @@ Rule = tuple[Condition, ...]
 OUTCOMES = ("count_if(quality = 0)", "count_if(quality = 1)")
 
 
-def once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Adds columns that are computed once for each row, however often they are
-    used later; the optimizer would copy plain ones to each use."""
-    return df.select("*", F.inline_outer(F.array(F.struct(*(c.alias(n) for n, c in columns.items())))))
-
-
 def text_statistics(rows: DataFrame, text: Column) -> DataFrame:
     """``rows`` with counts of ``text``: words, their code points, symbols,
-    lines with a word that equal an earlier one, different words, and words in
-    windows of three that occur again in the text. A null text counts as empty."""
+    lines with a word that equal an earlier one, and words in windows of three that
+    occur again in the text. A null text counts as empty."""
     df = once(rows, text=F.coalesce(text, F.lit("")))
-    df = once(df, words=F.array_remove(F.split("text", SPACE), ""), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+    blanks = reduce(lambda column, c: F.replace(column, F.lit(c), F.lit(" ")), SPACES, F.col("text"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    df = once(df, words=F.array_remove(F.split(blanks, " "), ""), lines=lines)
     windows = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
         lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)),
@@ -81,10 +79,9 @@ def text_statistics(rows: DataFrame, text: Column) -> DataFrame:
         word_chars=F.length(F.array_join("words", "")).cast("long"),
         n_symbols=F.regexp_count("text", F.lit(SYMBOLS)).cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        n_distinct=F.size(F.array_distinct("words")).cast("long"),
     ).drop("text", "words", "lines")
     some = F.size(F.array_distinct("windows")) < F.size("windows")
-    by_hash = F.when(some, F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))))
+    by_hash = F.when(some, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))))
     df = once(df, by_hash=by_hash).drop("windows")
 
     def again(window: Column, i: Column) -> Column:
@@ -114,8 +111,10 @@ def learn_rules(docs: DataFrame, labels: DataFrame) -> list[Rule]:
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     known = text_statistics(known.select("doc_id", "quality", F.col("text").alias("body")), F.col("body"))
     sample = materialize(known.filter(~too_poor()).drop("body").repartition(8, "doc_id"))
-    features = sample.select(*(F.expr(e).alias(f) for f, e in FEATURES.items()))
-    cuts = [sorted({*q}) for q in features.approxQuantile([*FEATURES], [i / BINS for i in range(1, BINS)], 0.001)]
+    features = sample.select("quality", *(F.expr(e).alias(f) for f, e in FEATURES.items()))
+    steps = [i / BINS for i in range(BINS + 1)]
+    every, poor = (f.approxQuantile([*FEATURES], steps, 0.001) for f in (features, features.filter("quality = 0")))
+    cuts = [between(a + b) for a, b in zip(every, poor or every, strict=True)]
     if not any(cuts):
         return []
     learner = Learner(sample, dict(zip(FEATURES, cuts, strict=True)))
@@ -125,6 +124,13 @@ def learn_rules(docs: DataFrame, labels: DataFrame) -> list[Rule]:
     return rules
 
 
+def between(values: list[float]) -> list[float]:
+    """Thresholds half-way between neighbours of ``values``, so that what is
+    learnt doesn't hinge on the last digit of one document."""
+    values = sorted({*values})
+    return [(a + b) / 2 for a, b in zip(values, values[1:])]
+
+
 class Learner:
     """Grows and prunes rules on labelled statistics. Only counts by feature and
     threshold leave Spark."""

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayframe.llm.batches import Rows, documents, map_texts
 
@@ -164,16 +165,24 @@ def masked(text: str, mask: str = "[secret]") -> str:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with secrets masked in ``text`` and ``n_chars``, where there is
-    one, counted anew for the texts that changed. Everything else stays."""
+    """``docs`` with secrets masked in ``text``, and ``n_chars``, where there is
+    such a column, counted anew for texts that changed. All else stays."""
     columns = [c for c in docs.columns if c != "text"]
+    size = columns.index("n_chars") if "n_chars" in columns else None
 
     def work(chunks: Iterator[Rows]) -> Iterator[Rows]:
         for rows in chunks:
-            yield [(*row[:-1], row[-1], masked(row[-1])) for row in rows]
+            out = []
+            for *others, missing, text in rows:
+                new = masked(text)
+                if new != text and size is not None:
+                    others[size] = len(new)
+                out.append((*others, None if missing else new))
+            yield out
 
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    return map_texts(docs, [*columns, "text"], work, f"{types}, text string")
+    found = map_texts(docs, [*(f"`{c}`" for c in columns), F.col("text").isNull(), "text"], work, f"{types}, text string")
+    return found.select([f"`{c}`" for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
