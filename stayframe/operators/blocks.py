@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stayframe import preset
 from stayframe.functions import indicator, latest_key, text_to_number
 from stayframe.operators.families import in_family
+from stayframe.operators.latest import latest_per_measure, measure_rows
 
 
 @dataclass(frozen=True)
@@ -160,44 +161,15 @@ def all_blocks(records: DataFrame, capillary: bool = True, labs: bool = True, ch
     return latest_blocks(records, specs).select(preset.STAY, *cols)
 
 
-def slug(name: str) -> str:
-    """Lower-case snake_case column stem of a measure name."""
-    out = "".join(ch.lower() if ch.isalnum() else "_" for ch in name)
-    while "__" in out:
-        out = out.replace("__", "_")
-    return out.strip("_") or "blank"
-
-
-def slugged(names: Sequence[str]) -> list[tuple[str, str]]:
-    """(name, unique slug) pairs in sorted name order; names whose slugs
-    collide (such as ``pH`` and ``ph``) get a numeric suffix."""
-    seen: dict[str, int] = {}
-    out = []
-    for name in sorted(names):
-        s = slug(name)
-        if s in seen:
-            seen[s] += 1
-            s = f"{s}_{seen[s]}"
-        else:
-            seen[s] = 1
-        out.append((name, s))
-    return out
-
-
-def fit_chart_vocabulary(records: DataFrame, max_types: int = 1000) -> list[tuple[str, str]]:
-    """The distinct non-null chart types of a log with their slugs.
-
-    Only the distinct types reach the driver, and at most ``max_types + 1``
-    of them: a larger vocabulary is an error, not a silent cut."""
-    t = F.col("nursingchartcelltypevalname")
-    found = [r[0] for r in records.where(t.isNotNull()).select(t).distinct().limit(max_types + 1).collect()]
-    if len(found) > max_types:
-        raise ValueError(f"more than {max_types} chart types; raise max_types to pivot them all")
-    return slugged(found)
-
-
-def chart_latest_discovered(records: DataFrame, vocabulary: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """Per stay, the latest value, time and presence flag of every chart type
-    in the vocabulary (fitted from the log when not given)."""
-    vocab = list(vocabulary) if vocabulary is not None else fit_chart_vocabulary(records)
-    return latest_blocks(records, chart_specs(vocab)).select(preset.STAY, *chart_features(vocab))
+def chart_latest_discovered(records: DataFrame) -> DataFrame:
+    """Per stay, maps from each chart type it has to the type's latest value
+    and time. The columns are the same for any number of types, and no type
+    passes through the driver."""
+    latest = latest_per_measure(measure_rows(records, ("chart",)))
+    entry = F.struct("measure", "value_text", preset.OFFSET)
+    entries = latest.groupBy(preset.STAY).agg(F.array_sort(F.collect_list(entry)).alias("types"))
+    return entries.select(
+        preset.STAY,
+        F.map_from_arrays("types.measure", "types.value_text").alias("latest_values"),
+        F.map_from_arrays("types.measure", f"types.{preset.OFFSET}").alias("latest_times"),
+    )

@@ -145,19 +145,17 @@ def fit_kernel_svm(train: DataFrame, feature_cols: Sequence[str], label: str, ga
     mapped = kernel_map(train.select(label, *feature_cols), feature_cols, lm, proj, gamma).select(
         F.col(label).cast("double").alias("label"), "phi"
     )
-    current = mapped.rdd.getNumPartitions()
-    if parts < current:
-        mapped = mapped.coalesce(parts)
-    elif parts > current:
-        mapped = mapped.repartition(parts)
-    mapped = mapped.persist()
+    mapped = mapped.repartition(parts).persist()
     try:
         svc = LinearSVC(
             featuresCol="phi", labelCol="label", regParam=1.0 / (c * max(n, 1)), maxIter=max_iter, tol=tol,
             standardization=False, fitIntercept=True,
         )
         fitted = svc.fit(mapped)
-        log.info("kernel fit gamma %s: %d rows, %d iterations", gamma, n, fitted.summary().totalIterations)
+        steps = fitted.summary().totalIterations
+        log.info("kernel fit gamma %s: %d rows, %d iterations", gamma, n, steps)
+        if steps >= max_iter:
+            log.warning("kernel fit gamma %s stopped after %d iterations, above its tolerance %s", gamma, steps, tol)
     finally:
         mapped.unpersist()
     w = np.asarray(fitted.coefficients.toArray(), dtype=float)

@@ -39,14 +39,15 @@ def top_per_group(
     )
 
 
-def measure_rows(df: DataFrame, families: Sequence[str] = ("lab", "chart", "capillary")) -> DataFrame:
+def measure_rows(df: DataFrame, families: Sequence[str] = ("lab", "chart", "capillary"), null_stays: bool = False) -> DataFrame:
     """The log as (stay, family, measure, row_id, offset, value_num, value_text).
 
     Lab rows are measured by lab name with the numeric result; chart rows by
     chart type with the value text; capillary rows by the constant capillary
     measure with the result text, after removing site-only results. A row
     with markers of two families yields one row for each. Rows with a null
-    stay or null measure are left out. One scan, exploded.
+    measure are left out, and unless ``null_stays`` those with a null stay.
+    One scan, exploded.
     """
     parts = {
         "lab": F.when(
@@ -84,7 +85,7 @@ def measure_rows(df: DataFrame, families: Sequence[str] = ("lab", "chart", "capi
     # Explode the plain array and drop the nulls afterwards: a lambda filter
     # on the array would run outside whole-stage code generation.
     return (
-        df.where(F.col(preset.STAY).isNotNull())
+        df.where(F.col(preset.STAY).isNotNull() | F.lit(null_stays))
         .select(preset.STAY, preset.ROW_ID, preset.OFFSET, F.explode(F.array(*[parts[f] for f in families])).alias("m"))
         .where(F.col("m").isNotNull() & F.col("m")["measure"].isNotNull())
         .select(

@@ -65,7 +65,7 @@ def auroc(df: DataFrame, score: str, label: str, n_buckets: int = 256) -> DataFr
         F.sum("neg").alias("n_neg"),
     )
     return agg.select(
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias("auroc"),
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / F.col("n_pos") / F.col("n_neg")).alias("auroc"),
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"),
     )

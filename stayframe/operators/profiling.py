@@ -288,7 +288,7 @@ def lab_quantiles_approx(records: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def distinct_stays_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (family, measure): exact rows and HyperLogLog++ distinct stays."""
-    m = measure_rows(records, ("lab", "chart"))
+    m = measure_rows(records, ("lab", "chart"), null_stays=True)
     return m.groupBy("family", "measure").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(preset.STAY, rsd).alias("n_stays_approx")
     )

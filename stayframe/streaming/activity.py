@@ -23,6 +23,7 @@ from stayframe import preset
 from stayframe.operators.latest import measure_rows
 from stayframe.operators.profiling import flag_late_rows
 from stayframe.session import fresh_path
+from stayframe.sources.tables import table_path
 from stayframe.sources.keyed_table import KeyedTable
 from stayframe.streaming.source import record_stream, run_available
 
@@ -117,7 +118,7 @@ def run_stay_activity_stream(spark: SparkSession, source_dir: str, state_dir: st
 def stay_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training log streamed into running per-stay activity."""
     base = fresh_path(spark, "activity-stream")
-    return run_stay_activity_stream(spark, data_dir, f"{base}/state", f"{base}/checkpoint", "train_records.parquet")
+    return run_stay_activity_stream(spark, table_path(data_dir, "train_records"), f"{base}/state", f"{base}/checkpoint")
 
 
 def stay_activity(records: DataFrame, chunk: int = 1 << 16) -> DataFrame:

@@ -14,6 +14,7 @@ from stayframe import preset
 from stayframe.functions import latest_key
 from stayframe.operators.latest import MEASURE_COLUMNS, latest_per_measure, measure_rows
 from stayframe.session import fresh_path
+from stayframe.sources.tables import table_path
 from stayframe.sources.keyed_table import KeyedTable, keep_latest
 from stayframe.streaming.source import record_stream, run_available
 
@@ -44,4 +45,4 @@ def run_latest_measure_stream(spark: SparkSession, source_dir: str, state_path:
 def latest_measure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training log streamed into the latest-reading state table."""
     base = fresh_path(spark, "latest-stream")
-    return run_latest_measure_stream(spark, data_dir, f"{base}/state", f"{base}/checkpoint", "train_records.parquet")
+    return run_latest_measure_stream(spark, table_path(data_dir, "train_records"), f"{base}/state", f"{base}/checkpoint")

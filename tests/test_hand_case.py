@@ -7,9 +7,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayframe import preset
-from stayframe.operators.blocks import chart_latest_discovered, chart_latest_pivot, fit_chart_vocabulary, slugged
+from stayframe.operators.blocks import chart_latest_discovered, chart_latest_pivot
 from stayframe.operators.features import feature_table, unscaled_features
 from stayframe.sources.tables import RECORD_LOG_SCHEMA
 
@@ -106,18 +107,18 @@ def test_null_offsets_duplicates_and_null_stay(spark, hand):
     assert one["cap_normal"] == 1 and one["cap_gt_2s"] == 0
 
 
-def test_discovered_chart_pivot(spark, hand):
-    assert slugged(["pH", "ph", "< 2 seconds", "> 2 seconds"]) == [
-        ("< 2 seconds", "2_seconds"), ("> 2 seconds", "2_seconds_2"), ("pH", "ph"), ("ph", "ph_2")]
-    vocab = fit_chart_vocabulary(hand)
-    assert vocab == [("GCS Total", "gcs_total"), ("Heart Rate", "heart_rate")]
-    found = by_stay(chart_latest_discovered(hand))
-    fixed = by_stay(chart_latest_pivot(hand))
+def test_latest_of_every_chart_type(spark, hand):
+    found, fixed = by_stay(chart_latest_discovered(hand)), by_stay(chart_latest_pivot(hand))
     assert set(found) == set(fixed)
     for stay, row in found.items():
-        for _, s in vocab:
-            for kind in ("value", "time", "flag"):
-                assert row[f"{kind}_{s}"] == fixed[stay][f"{kind}_{s}"]
-    assert len(preset.CHART_TYPES) == 10
-    with pytest.raises(ValueError):
-        fit_chart_vocabulary(hand, max_types=1)
+        assert set(row["latest_values"]) <= {"GCS Total", "Heart Rate"}
+        for name, column in (("GCS Total", "gcs_total"), ("Heart Rate", "heart_rate")):
+            assert (name in row["latest_values"]) == bool(fixed[stay][f"flag_{column}"])
+    many = hand.limit(1).select(
+        F.lit(9).cast("long").alias("patientunitstayid"), F.explode(F.sequence(F.lit(0), F.lit(1499))).alias("n")
+    )
+    blank = {f.name: F.lit(None).cast(f.dataType) for f in RECORD_LOG_SCHEMA}
+    blank |= {"patientunitstayid": F.col("patientunitstayid"), "row_id": F.col("n").cast("long"), "offset": F.lit(1.0)}
+    blank |= {"nursingchartcelltypevalname": F.concat(F.lit("type "), "n"), "nursingchartvalue": F.col("n").cast("string")}
+    row = chart_latest_discovered(many.select(*(c.alias(n) for n, c in blank.items()))).first()
+    assert len(row["latest_values"]) == 1500 and row["latest_values"]["type 7"] == "7"

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from stayframe.operators import validation
 from stayframe.operators.latest import latest_per_measure, measure_rows
 from stayframe.operators.profiling import late_records
@@ -189,3 +189,67 @@ def test_batch_validation_writes_one_partitioned_table(spark, odd_log):
     clean = clean_records(spark, out)
     assert clean.count() + quarantine.select("row_id").distinct().count() == odd_log.count()
     assert sorted(clean.columns) == sorted(odd_log.columns)
+
+
+def test_csv_quotes_field_counts_and_numbers(spark):
+    path = scratch() + "/log.csv"
+    names = [f.name for f in tables.RECORD_LOG_SCHEMA.fields]
+    blank = dict.fromkeys(names, "")
+    quoted = dict(blank, row_id="1", nursingchartvalue='"said ""hi"", ok"')
+    suffix = dict(blank, row_id="2", labresult="12d")
+    with open(path, "w") as fh:
+        fh.write(",".join(names) + "\n")
+        for r in (quoted, suffix):
+            fh.write(",".join(r[c] for c in names) + "\n")
+        fh.write("3,7\n")
+        fh.write("4" + "," * (len(names) - 1) + ",left over\n")
+    valid, quarantine = csv_io.read_record_log_csv(spark, path)
+    assert rows_set(valid, ["row_id", "nursingchartvalue"]) == [(1, 'said "hi", ok')]
+    bad = {r["row_id"]: list(r["bad_columns"]) for r in quarantine.collect()}
+    assert bad == {"2": ["labresult"], "3": ["_row"], "4": ["_row"]}
+
+
+def test_outcome_csv_status_is_a_number_or_empty(spark):
+    path = scratch() + "/y.csv"
+    with open(path, "w") as fh:
+        fh.write(",patientunitstayid,hospitaldischargestatus\n0,1,NA\n1,2,\n")
+    valid, quarantine = csv_io.read_outcome_csv(spark, path)
+    assert rows_set(valid) == [(1, 2, None)] and quarantine.count() == 1
+
+
+def test_approximate_stays_count_rows_without_a_stay(spark):
+    from stayframe.operators.profiling import distinct_stays_approx
+
+    blank = dict.fromkeys(f.name for f in tables.RECORD_LOG_SCHEMA)
+    rows = [dict(blank, row_id=i, patientunitstayid=s, labname="pH", labresult=7.4) for i, s in enumerate([1, 1, 2, None])]
+    log = spark.createDataFrame(rows, tables.RECORD_LOG_SCHEMA)
+    assert [tuple(r) for r in distinct_stays_approx(log).collect()] == [("lab", "pH", 4, 2)]
+
+
+def test_streams_read_a_file_or_a_folder_of_parts(spark, odd_log):
+    folder = scratch()
+    odd_log.repartition(3).write.parquet(f"{folder}/parts.parquet")
+    expected = rows_set(validation.failures(odd_log))
+    for path in (f"{folder}/parts.parquet", os.path.join(data_root(), "odd", "train_records.parquet")):
+        base = scratch()
+        assert rows_set(run_validation_stream(spark, path, f"{base}/out", f"{base}/cp")[0]) == expected
+
+
+def test_validation_stream_without_failures(spark, odd_log):
+    good = odd_log.join(validation.failures(odd_log), "row_id", "left_anti").select(odd_log.columns)
+    base = scratch()
+    good.write.parquet(f"{base}/log")
+    quarantine, clean = run_validation_stream(spark, f"{base}/log", f"{base}/out", f"{base}/cp")
+    assert quarantine.count() == 0 and clean.count() == good.count()
+
+
+def test_broken_write_leaves_the_table_as_it_was(spark, monkeypatch):
+    t = KeyedTable(spark, scratch() + "/t", ["stay"], buckets=2)
+    t.upsert(spark.createDataFrame([(1, 1), (2, 1)], "stay long, run long"), keep_latest(["run"]))
+    newer = spark.createDataFrame([(2, 2), (3, 2)], "stay long, run long")
+    broken = newer.select("stay", F.expr("if(stay = 3, cast(raise_error('lost') as long), run)").alias("run"))
+    with pytest.raises(Exception, match="lost"):
+        t._write(broken.withColumn("_bucket", F.lit(0)))
+    assert rows_set(t.read()) == [(1, 1), (2, 1)]
+    t.upsert(newer, keep_latest(["run"]))
+    assert rows_set(t.read()) == [(1, 1), (2, 2), (3, 2)]

@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from stayframe import preset
 from stayframe.operators.features import unscaled_features
 from stayframe.plans import models, scoring
