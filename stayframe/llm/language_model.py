@@ -141,7 +141,16 @@ def count_words(training: DataFrame) -> DataFrame:
 def untrained(counts: DataFrame) -> Model:
     """A model that knows how frequent words and classes are."""
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = [(bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()]
+    # The steps of the counts show how frequent a word must be, so that no more
+    # than HEAD words leave the executors, however many tasks there are.
+    step = F.floor(F.log2("n") * 8)
+    room, least = HEAD, 0
+    for at, different in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        room -= different
+        if room < 0:
+            least = at + 1
+            break
+    head = sorted(((bytes(w), n) for w, n in counts.filter(step >= least).collect()), key=lambda x: (-x[1], x[0]))
     own = [(w, n) for w, n in head if w != END][: OWN_CLASS - 1]
     own = [(END, dict(head).get(END, 0)), *own]
     others = counts.filter(~F.col("word").isin([bytearray(w) for w, _ in own]))
