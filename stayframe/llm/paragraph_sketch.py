@@ -4,7 +4,11 @@ An invertible Bloom lookup table holds the digests of a text's paragraphs. Each
 digest is added to a few cells, which keep a count, the digests' exclusive or
 and that of a checksum. Subtracting the tables of two versions cancels what
 they share; peeling cells that hold a single digest then recovers those that
-differ. When cells stay knotted, both tables are built anew at a larger size.
+differ.
+
+A table has room for about as many differences as its text has paragraphs, which
+half an edit makes. Sizes are powers of two, so the larger of two tables folds
+onto the smaller. When cells stay knotted, both are built anew at a larger size.
 
 A paragraph ends at a line's end, and within longer lines after a word whose
 last letters hash to a fixed value, so that an edit changes only the paragraphs
@@ -23,9 +27,9 @@ from pyspark.sql import functions as F
 
 from stayframe.llm.batches import Rows, documents, map_texts
 
-#: Cells of a stored fingerprint.
-CELLS = 12
+#: Each digest is in one cell of each of so many equal parts of a table.
 PLACES = 3
+CELL = np.dtype([("keys", "<u8"), ("checks", "<u4"), ("count", "<i4")])
 #: One word in so many ends a paragraph within a line.
 WORDS = 7
 COLUMNS = (
@@ -55,73 +59,113 @@ def mix(x: np.ndarray, salt: int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def cells_of(keys: np.ndarray, cells: np.ndarray | int) -> list[np.ndarray]:
-    """The cell of each key in each of ``PLACES`` equal parts of its table."""
-    part = np.asarray(cells // PLACES, np.uint64)
-    return [(mix(keys, p + 1) % part + np.uint64(p) * part).astype(np.int64) for p in range(PLACES)]
+def part_sizes(digests: np.ndarray) -> np.ndarray:
+    """Cells in each part of tables with room for so many differing digests: the
+    power of two above half of them, and a few more."""
+    return 1 << np.frexp(digests // 2 + 5)[1].astype(np.int64)
+
+
+def starts(parts: np.ndarray) -> np.ndarray:
+    """Where the tables begin that lie one after the other, and where the last ends."""
+    return np.concatenate([[0], np.cumsum(PLACES * parts)])
+
+
+def add(cells: np.ndarray, keys: np.ndarray, of: np.ndarray, parts: np.ndarray, sign: np.ndarray | int) -> None:
+    """Adds each digest to its table ``of`` those in ``cells``, or takes it away."""
+    checks, part, first = mix(keys, 0).astype(np.uint32), parts[of], starts(parts)[of]
+    for place in range(PLACES):
+        at = first + place * part + (mix(keys, place + 1) & (part - 1).astype(np.uint64)).astype(np.int64)
+        merge(cells, at, keys, checks, sign)
+
+
+def merge(cells: np.ndarray, at: np.ndarray, keys: np.ndarray, checks: np.ndarray, count: np.ndarray | int) -> None:
+    np.bitwise_xor.at(cells["keys"], at, keys)
+    np.bitwise_xor.at(cells["checks"], at, checks)
+    np.add.at(cells["count"], at, count)
 
 
-def sketch(keys: np.ndarray, cells: int = CELLS) -> str:
-    """The table of a set of digests as text: per cell the digests' exclusive
-    or, their checksums' and the count, in hexadecimal."""
-    table = np.zeros(cells, [("keys", "<u8"), ("checks", "<u4"), ("count", "<u4")])
-    checks = mix(keys, 0).astype(np.uint32)
-    for at in cells_of(keys, cells):
-        np.bitwise_xor.at(table["keys"], at, keys)
-        np.bitwise_xor.at(table["checks"], at, checks)
-        np.add.at(table["count"], at, 1)
+def sketches(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The table of each set of digests."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    parts = part_sizes(sizes)
+    ends = starts(parts)
+    cells = np.zeros(ends[-1], CELL)
+    if len(sets):
+        add(cells, np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), parts, 1)
+    return [cells[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def as_text(table: np.ndarray) -> str:
+    """A table in hexadecimal: per cell the digests' exclusive or, their
+    checksums' and the count."""
     return table.tobytes().hex()
 
 
-def differences(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """How many digests only one side of each pair has, by peeling the pair's
-    subtracted tables; all pairs are peeled at once, those that fail again in
-    larger tables."""
-    found, todo = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
-    # Room enough for versions that share half of their digests.
-    cells = np.array([max(CELLS, PLACES * ((len(a) + len(b)) // 4 + 2)) for a, b in pairs])
-    while len(todo):
-        size = cells[todo]
-        base = np.concatenate([[0], np.cumsum(size)])
-        keys, count = np.zeros(base[-1], np.uint64), np.zeros(base[-1], np.int64)
-        checks = np.zeros(base[-1], np.uint64)
-        for side, sign in ((0, 1), (1, -1)):
-            own = [pairs[i][side] for i in todo]
-            all_keys, of = np.concatenate(own), np.repeat(np.arange(len(todo)), [len(k) for k in own])
-            add(keys, checks, count, all_keys, of, size, base, sign)
-        recovered = np.zeros(len(todo), np.int64)
-        while True:
-            single = np.flatnonzero((np.abs(count) == 1) & (mix(keys, 0) == checks))
-            if not len(single):
-                break
-            of = np.searchsorted(base, single, "right") - 1
-            _, first = np.unique(mix(keys[single] + of.astype(np.uint64), 9), return_index=True)
-            single, of = single[first], of[first]
-            peeled, sign = keys[single].copy(), -count[single]
-            np.add.at(recovered, of, 1)
-            add(keys, checks, count, peeled, of, size, base, sign)
-        knotted = np.add.reduceat((count != 0) | (keys != 0), base[:-1]) > 0
-        found[todo[~knotted]] = recovered[~knotted]
-        todo = todo[knotted]
-        cells[todo] *= 2
+def from_text(fingerprint: str) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex(fingerprint), CELL)
+
+
+def subtracted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The first table of each pair less the second, the larger folded onto the
+    smaller: all cells, and the size of each result's parts."""
+    sizes = np.array([[len(a), len(b)] for a, b in pairs], np.int64).reshape(-1, 2) // PLACES
+    parts = sizes.min(axis=1)
+    first = starts(parts)
+    cells = np.zeros(first[-1], CELL)
+    for side, sign in ((0, 1), (1, -1)):
+        own = np.concatenate([pair[side] for pair in pairs])
+        of = np.repeat(np.arange(len(pairs)), PLACES * sizes[:, side])
+        place, at = np.divmod(np.arange(len(own)) - starts(sizes[:, side])[of], sizes[of, side])
+        merge(cells, first[of] + place * parts[of] + (at & (parts[of] - 1)), own["keys"], own["checks"], sign * own["count"])
+    return cells, parts
+
+
+def peeled(cells: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """How many digests each subtracted table holds; -1 where cells stay knotted."""
+    first, found = starts(parts), np.zeros(len(parts), np.int64)
+    look = np.arange(len(cells))
+    while len(look):
+        single = look[np.abs(cells["count"][look]) == 1]
+        single = single[mix(cells["keys"][single], 0).astype(np.uint32) == cells["checks"][single]]
+        of = np.searchsorted(first, single, "right") - 1
+        _, once = np.unique(mix(cells["keys"][single] + of.astype(np.uint64), 9), return_index=True)
+        single, of = single[once], of[once]
+        np.add.at(found, of, 1)
+        add(cells, cells["keys"][single], of, parts, -cells["count"][single])
+        look = np.flatnonzero(cells["count"]) if len(single) else single
+    found[np.add.reduceat((cells["count"] != 0) | (cells["keys"] != 0), first[:-1]) > 0] = -1
     return found
 
 
-def add(keys, checks, count, new, of, size, base, sign) -> None:
-    """Adds digests ``new`` (or takes them away) to the tables ``of`` each."""
-    check = mix(new, 0)
-    for at in cells_of(new, size[of]):
-        at += base[of]
-        np.bitwise_xor.at(keys, at, new)
-        np.bitwise_xor.at(checks, at, check)
-        np.add.at(count, at, sign)
+def differences(
+    pairs: list[tuple[np.ndarray, np.ndarray]], tables: list[tuple[np.ndarray, np.ndarray]] | None = None
+) -> np.ndarray:
+    """How many digests only one side of each pair has, from the pair's
+    ``tables``; those that can't be peeled are built anew from the digests, with
+    room for all of them, and then ever larger."""
+    if not pairs:
+        return np.zeros(0, np.int64)
+    if tables is None:
+        made = sketches([side for pair in pairs for side in pair])
+        tables = list(zip(made[::2], made[1::2]))
+    found = peeled(*subtracted(tables))
+    room = np.array([len(a) + len(b) for a, b in pairs], np.int64)
+    while len(todo := np.flatnonzero(found < 0)):
+        parts = part_sizes(room[todo])
+        cells = np.zeros(starts(parts)[-1], CELL)
+        for side, sign in ((0, 1), (1, -1)):
+            own = [pairs[i][side] for i in todo]
+            add(cells, np.concatenate(own), np.repeat(np.arange(len(todo)), [len(k) for k in own]), parts, sign)
+        found[todo] = peeled(cells, parts)
+        room[todo] = 2 * room[todo] + 2
+    return found
 
 
-def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
-    """Shared digests of each pair as a share of all its digests; two texts
-    without any are alike."""
+def likeness(pairs: list[tuple[np.ndarray, np.ndarray]], tables: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+    """Shared digests of each pair, given its ``tables``, as a share of all its
+    digests; two texts without any are alike."""
     total = np.array([len(a) + len(b) for a, b in pairs])
-    apart = differences(pairs)
+    apart = differences(pairs, tables)
     return np.where(total > 0, (total - apart) / np.maximum(total + apart, 1), 1.0).tolist()
 
 
@@ -179,27 +223,26 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     first.
     """
 
-    def finish(rows: list[tuple]) -> Rows:
-        """``rows``: id, text, digests, next text, next digests."""
-        edited = [text[: len(text) - len(text) // 2] + after[: len(text) // 2] for _, text, _, after, _ in rows]
-        edits = [digests(e) for e in edited]
-        near = likeness([(r[2], e) for r, e in zip(rows, edits, strict=True)] + [(r[2], r[4]) for r in rows])
+    def finish(seen: list[tuple]) -> Rows:
+        """``seen``: range, whether a guest, id, text, digests. All but guests and
+        the last are compared with what comes next."""
+        at = [i for i, row in enumerate(seen[:-1]) if not row[1]]
+        edited = [text[: len(text) - len(text) // 2] + seen[i + 1][3][: len(text) // 2] for i in at for text in [seen[i][3]]]
+        sets = [row[4] for row in seen] + [digests(e) for e in edited]
+        tables = sketches(sets)
+        pairs = [(i, len(seen) + k) for k, i in enumerate(at)] + [(i, i + 1) for i in at]
+        near = likeness([(sets[a], sets[b]) for a, b in pairs], [(tables[a], tables[b]) for a, b in pairs])
         return [
-            (r[0], len(r[1]), hashlib.sha256(e.encode()).hexdigest(), sketch(r[2]), sketch(k), a, b)
-            for r, e, k, a, b in zip(rows, edited, edits, near[: len(rows)], near[len(rows) :], strict=True)
+            (seen[i][2], len(seen[i][3]), hashlib.sha256(e.encode()).hexdigest(), as_text(tables[i]), as_text(t), a, b)
+            for i, e, t, a, b in zip(at, edited, tables[len(seen) :], near[: len(at)], near[len(at) :], strict=True)
         ]
 
     def work(chunks: Iterator[Rows]) -> Iterator[Rows]:
-        last = None
+        last: list[tuple] = []
         for rows in chunks:
-            ready = []
-            for place, guest, doc, text in rows:
-                own = digests(text)
-                if last and last[0] == place:
-                    ready.append((*last[1:], text, own))
-                last = None if guest else (place, doc, text, own)
-            if ready:
-                yield finish(ready)
+            seen = last + [(*row, digests(row[-1])) for row in rows]
+            yield finish(seen)
+            last = seen[-1:]
 
     return map_texts(with_next(docs), ["range", "guest", "doc_id", "text"], work, COLUMNS)
 
