@@ -2,11 +2,12 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers have forms of
 their own. They are the seeds for what has none, such as customer numbers:
-the words next to seeds are patterns, and a pattern counts as much as the share
-of all its occurrences in the corpus that stand next to known identifiers. An
-identifier-like word next to trusted patterns becomes known itself, which lends
-trust to further patterns in the next round. Words of ordinary writing stand
-next to ordinary words far more often, so they never gain trust.
+the words next to seeds are patterns, and a pattern is trusted when known
+identifiers far outnumber the ordinary words beside it in the corpus. Words that
+look like identifiers but aren't known yet count for neither side. Next to a
+trusted pattern they become known, which lends trust to further patterns, until
+a round finds nothing new. Words of ordinary writing stand next to ordinary words
+far more often, so they never gain trust.
 """
 
 from __future__ import annotations
@@ -29,15 +30,14 @@ FORMS = {
 #: Text without these characters holds no such form.
 NEEDS = {"email": "@", "phone": "+"}
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-#: A word of five characters or more with a digit.
-IDENTIFIER = r"(?<!\S)(?=\S*[0-9])\S{5,}"
+#: A word of five characters or more with a digit or an at sign.
+IDENTIFIER = r"(?<!\S)(?=\S*[0-9@])\S{5,}"
 #: Characters beside an identifier in which its neighbour is looked for.
 REACH = 80
 
-#: Share of a pattern's occurrences next to known identifiers from which it is
-#: trusted, and how many different ones it takes.
+#: Share of known identifiers among them and the ordinary words beside a pattern
+#: from which it is trusted, and how many different ones it takes.
 TRUST, SUPPORT = 0.8, 3
-ROUNDS = 3
 FOUND = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
@@ -135,15 +135,17 @@ def discovered(identifiers: DataFrame, counts: DataFrame) -> DataFrame:
         identifiers.select("identifier", "seed", F.inline(sides)).filter("word is not null")
         .groupBy("side", "word", "identifier").agg(F.count("*").alias("n"), F.max("seed").alias("seed"))
     )
-    # A pattern without enough different identifiers beside it is never trusted.
+    # A pattern is never trusted without enough different identifiers beside it,
+    # or if it would not be even with all of them known.
     often = edges.groupBy("side", "word").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).filter(F.col("kinds") >= SUPPORT)
-    hopeful = often.join(counts, "word").filter(F.col("n") >= TRUST * F.col("total")).select("side", "word", "total")
+    hopeful = often.join(counts, "word").filter(F.col("n") >= TRUST * F.col("total")).select("side", "word", (F.col("total") - F.col("n")).alias("ordinary"))
     edges = materialize(edges.join(hopeful, ["side", "word"]))
-    known = edges.withColumn("known", F.col("seed"))
-    for _ in range(ROUNDS):
+    known, reached = edges.withColumn("known", F.col("seed")), 0
+    while (now := known.filter("known").count()) > reached:
+        reached = now
         trusted = (
             known.filter("known").groupBy("side", "word")
-            .agg(F.count("*").alias("kinds"), (F.sum("n") / F.first("total")).alias("trust"))
+            .agg(F.count("*").alias("kinds"), (F.sum("n") / (F.sum("n") + F.first("ordinary"))).alias("trust"))
             .filter((F.col("kinds") >= SUPPORT) & (F.col("trust") >= TRUST))
         )
         met = edges.join(trusted, ["side", "word"]).groupBy("identifier").agg(F.lit(True).alias("met"))
