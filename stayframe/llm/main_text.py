@@ -3,16 +3,19 @@
 Markup is stripped into lines, one for each block. Sums of text lengths over a
 sliding window of lines rise where the article begins (the surge) and fall to
 nothing where it ends (the dive). Blocks that are never part of an article
-(menus, forms, adverts, reader comments and the like) count as empty lines, and
+(menus, adverts, reader comments and the like) count as empty lines, and
 the borders of page sections as a window of empty lines, so short paragraphs of
-the article stay and what lies beside it drops out.
+the article stay and what lies beside it drops out. Forms and names of classes
+only hint at such blocks: one that holds the article is kept.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,7 @@ from stayframe.llm.batches import Rows, map_texts
 WINDOW = 3
 #: Elements that never belong to an article's text.
 BESIDE = set(
-    "script style noscript template head title svg iframe object textarea select canvas nav header footer aside form menu "
+    "script style noscript template head title svg iframe object textarea select canvas nav header footer aside menu "
     "dialog button fieldset".split()
 )
 SECTIONS = {"article", "main", "body"}
@@ -34,7 +37,7 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose start ends an open element of these kinds.
 LOOSE = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Words of class names, ids and roles of blocks that lie beside the article.
+#: Words of class names, ids and roles of blocks that may lie beside the article.
 BESIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?s?|sidebar|side|menu|nav|"
     r"navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|commentlist|respond|replies|disqus|cookies?|consent|"
@@ -54,6 +57,20 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=\s|/|=|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 
 
+@dataclass
+class Doubt:
+    """A form, or an element named like one beside the article: its lines, and
+    whether it holds an article."""
+
+    start: int
+    end: int = 0
+    article: bool = False
+
+
+def named_beside(attributes: str) -> bool:
+    return any(BESIDE_NAMES.search(name.strip("\"'")) for name in NAMES.findall(attributes))
+
+
 class Lines:
     """Splits a page into lines: texts of blocks in page order, "" for a block
     beside the article, None for the border of a section."""
@@ -61,7 +78,9 @@ class Lines:
     def __init__(self, html: str):
         self.lines: list[str | None] = []
         self.words: list[str] = []
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, Doubt | None]] = []
+        self.doubts: list[Doubt] = []
+        self.articles = 0
         self.beside = at = 0
         while m := MARKUP.search(html, at):
             self.text(html[at : m.start()])
@@ -80,6 +99,8 @@ class Lines:
                 self.start(tag, m[3])
         self.text(html[at:])
         self.end_line()
+        self.leave(0)
+        self.drop_beside()
 
     def text(self, raw: str) -> None:
         if raw and not self.beside:
@@ -94,12 +115,21 @@ class Lines:
     def start(self, tag: str, attributes: str) -> None:
         if tag in LOOSE and self.open and self.open[-1][0] in LOOSE[tag]:
             self.leave(len(self.open) - 1)
-        beside = tag in BESIDE
-        if attributes and not beside and tag not in SECTIONS:
-            beside = bool(HIDDEN.search(attributes)) or any(
-                BESIDE_NAMES.search(name.strip("\"'")) for name in NAMES.findall(attributes)
-            )
-        self.open.append((tag, beside))
+        beside, doubt = tag in BESIDE, None
+        named = bool(attributes) and named_beside(attributes)
+        if tag in ("article", "main") and not self.beside:
+            # Reader comments are often articles too, named as what they are.
+            if not named or not self.articles:
+                for *_, around in self.open:
+                    if around:
+                        around.article = True
+            self.articles += 1
+        elif not beside and tag not in SECTIONS:
+            beside = bool(HIDDEN.search(attributes)) or named and tag in INLINE
+            if not beside and not self.beside and (named or tag == "form"):
+                doubt = Doubt(len(self.lines))
+                self.doubts.append(doubt)
+        self.open.append((tag, beside, doubt))
         self.beside += beside
         if tag in SECTIONS:
             self.lines.append(None)
@@ -108,12 +138,23 @@ class Lines:
 
     def leave(self, depth: int) -> None:
         """Ends the open element at a depth and all within it."""
-        for tag, beside in self.open[depth:]:
+        for tag, beside, doubt in reversed(self.open[depth:]):
             self.beside -= beside
+            if doubt:
+                doubt.end = len(self.lines)
             if tag in SECTIONS:
                 self.lines.append(None)
         del self.open[depth:]
 
+    def drop_beside(self) -> None:
+        """Empties the lines of doubtful elements, except those that hold an
+        article or, on a page without any, most of the text."""
+        sizes = [0, *accumulate(len(line or "") for line in self.lines)]
+        for d in self.doubts:
+            most = not self.articles and 2 * (sizes[d.end] - sizes[d.start]) > sizes[-1]
+            if not d.article and not most:
+                self.lines[d.start : d.end] = [line and "" for line in self.lines[d.start : d.end]]
+
     def end(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
