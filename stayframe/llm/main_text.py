@@ -1,12 +1,14 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped into lines, one for each block. Sums of text lengths over a
-sliding window of lines rise where the article begins (the surge) and fall to
-nothing where it ends (the dive). Blocks that are never part of an article
-(menus, adverts, reader comments and the like) count as empty lines, and
-the borders of page sections as a window of empty lines, so short paragraphs of
-the article stay and what lies beside it drops out. Forms and names of classes
-only hint at such blocks: one that holds the article is kept.
+Markup is stripped into lines, one for each block. Sums of the text outside links
+over a sliding window of lines rise where an article begins (the surge) and fall
+where it ends (the dive), compared with what is usual around the page's own text.
+Every dense stretch of the main section stays, with the headings before it, so
+menus in plain blocks drop out. Paragraphs are text however short they are.
+
+Blocks that are never part of an article (menus, adverts, reader comments and the
+like) are left out. Forms and names of classes only hint at such blocks: one that
+holds the article is kept.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +26,17 @@ from stayframe.llm.batches import Rows, map_texts
 
 #: Lines whose text lengths are summed.
 WINDOW = 3
+#: Share of the usual sum around the page's text from which lines are dense.
+DENSE = 0.1
+#: Share of a page's text that its articles hold if they are its main section.
+MAIN = 0.25
 #: Elements that never belong to an article's text.
 BESIDE = set(
     "script style noscript template head title svg iframe object textarea select canvas nav header footer aside menu "
     "dialog button fieldset".split()
 )
 SECTIONS = {"article", "main", "body"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -57,6 +64,18 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=\s|/|=|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 
 
+@dataclass
+class Line:
+    """Text of a block, its length outside links, and where it stands: in an
+    article or main element, as a heading, surely as part of the article."""
+
+    text: str
+    plain: int
+    inside: bool
+    heading: bool
+    sure: bool
+
+
 @dataclass
 class Doubt:
     """A form, or an element named like one beside the article: its lines, and
@@ -72,15 +91,17 @@ def named_beside(attributes: str) -> bool:
 
 
 class Lines:
-    """Splits a page into lines: texts of blocks in page order, "" for a block
-    beside the article, None for the border of a section."""
+    """Splits a page into lines: texts of blocks in page order, without blocks
+    beside the article."""
 
     def __init__(self, html: str):
-        self.lines: list[str | None] = []
+        self.lines: list[Line] = []
         self.words: list[str] = []
+        self.linked = 0
+        self.depth = {"a": 0, "article": 0, "main": 0}
         self.open: list[tuple[str, bool, Doubt | None]] = []
         self.doubts: list[Doubt] = []
-        self.articles = 0
+        self.articles, self.titled = 0, False
         self.beside = at = 0
         while m := MARKUP.search(html, at):
             self.text(html[at : m.start()])
@@ -105,36 +126,47 @@ class Lines:
     def text(self, raw: str) -> None:
         if raw and not self.beside:
             self.words.append(raw)
+            if self.depth["a"]:
+                self.linked += len(raw)
 
     def end_line(self) -> None:
         if self.words:
             if text := " ".join(unescape("".join(self.words)).split()):
-                self.lines.append(text)
-            self.words = []
+                block = next((tag for tag, *_ in reversed(self.open) if tag not in INLINE), "")
+                plain, article = max(len(text) - self.linked, 0), self.depth["article"] > 0
+                signs = article + (block == "p") + (2 * plain >= len(text))
+                self.lines.append(Line(text, plain, article or self.depth["main"] > 0, block in HEADINGS, signs >= 2))
+            self.words, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in LOOSE and self.open and self.open[-1][0] in LOOSE[tag]:
             self.leave(len(self.open) - 1)
-        beside, doubt = tag in BESIDE, None
+        inside = self.depth["article"] or self.depth["main"]
+        beside, doubt = tag in BESIDE and not (tag == "header" and inside), None
         named = bool(attributes) and named_beside(attributes)
         if tag in ("article", "main") and not self.beside:
             # Reader comments are often articles too, named as what they are.
             if not named or not self.articles:
-                for *_, around in self.open:
-                    if around:
-                        around.article = True
+                self.trust_around()
             self.articles += 1
         elif not beside and tag not in SECTIONS:
             beside = bool(HIDDEN.search(attributes)) or named and tag in INLINE
             if not beside and not self.beside and (named or tag == "form"):
                 doubt = Doubt(len(self.lines))
                 self.doubts.append(doubt)
+        if tag == "h1" and inside and not self.beside and not self.titled:
+            self.trust_around()
+            self.titled = True
         self.open.append((tag, beside, doubt))
         self.beside += beside
-        if tag in SECTIONS:
-            self.lines.append(None)
-        elif beside and self.beside == 1:
-            self.lines.append("")
+        if tag in self.depth:
+            self.depth[tag] += 1
+
+    def trust_around(self) -> None:
+        """What is open holds the article or its title."""
+        for *_, around in self.open:
+            if around:
+                around.article = True
 
     def leave(self, depth: int) -> None:
         """Ends the open element at a depth and all within it."""
@@ -142,18 +174,20 @@ class Lines:
             self.beside -= beside
             if doubt:
                 doubt.end = len(self.lines)
-            if tag in SECTIONS:
-                self.lines.append(None)
+            if tag in self.depth:
+                self.depth[tag] -= 1
         del self.open[depth:]
 
     def drop_beside(self) -> None:
-        """Empties the lines of doubtful elements, except those that hold an
+        """Removes the lines of doubtful elements, except those that hold an
         article or, on a page without any, most of the text."""
-        sizes = [0, *accumulate(len(line or "") for line in self.lines)]
+        sizes = [0, *accumulate(len(line.text) for line in self.lines)]
+        kept = np.ones(len(self.lines), bool)
         for d in self.doubts:
             most = not self.articles and 2 * (sizes[d.end] - sizes[d.start]) > sizes[-1]
             if not d.article and not most:
-                self.lines[d.start : d.end] = [line and "" for line in self.lines[d.start : d.end]]
+                kept[d.start : d.end] = False
+        self.lines = list(compress(self.lines, kept))
 
     def end(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -164,31 +198,39 @@ class Lines:
                 return
 
 
+def dense(lines: list[Line]) -> np.ndarray:
+    """Which lines belong to a dense stretch or its headings."""
+    lengths = np.array([line.plain for line in lines], float)
+    sums = np.convolve(lengths, np.ones(WINDOW))[WINDOW // 2 :][: len(lengths)]
+    least = DENSE * (sums @ lengths) / max(lengths.sum(), 1)
+    steps = np.diff(np.concatenate([[0], sums >= least, [0]]))
+    kept = np.array([line.sure for line in lines])
+    # Windows reach beyond a stretch: it begins and ends with a line of some length.
+    own = kept | (lengths >= least / WINDOW)
+    for surge, dive in zip(np.flatnonzero(steps > 0), np.flatnonzero(steps < 0), strict=True):
+        if len(at := np.flatnonzero(own[surge:dive])):
+            kept[surge + at[0] : surge + at[-1] + 1] = True
+    for i in range(len(lines) - 1, -1, -1):
+        if lines[i].heading and not kept[i]:
+            kept[i] = kept[i + 1 : i + 1 + WINDOW].any()
+    return kept
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by one space."""
-    lines: list[str] = []
-    for line in Lines(html).lines:
-        if line is None:
-            lines += [""] * WINDOW
-        elif line or lines and lines[-1]:
-            lines.append(line)
-    lengths = np.array([0, *map(len, lines), *[0] * WINDOW])
-    sums = np.convolve(lengths, np.ones(WINDOW, int))[: len(lengths)]
-    steps = np.diff((sums > 0).astype(int))
-    surges, dives = np.flatnonzero(steps > 0), np.flatnonzero(steps < 0)
-    if not len(surges):
-        return ""
-    totals = np.concatenate([[0], np.cumsum(lengths[1:])])
-    best = int(np.argmax(totals[dives] - totals[surges]))
-    return " ".join(line for line in lines[surges[best] : dives[best]] if line)
+    lines = Lines(html).lines
+    inside = [line for line in lines if line.inside]
+    if inside and sum(line.plain for line in inside) >= MAIN * sum(line.plain for line in lines):
+        lines = inside
+    return " ".join(line.text for line in compress(lines, dense(lines))) if lines else ""
 
 
 def extract_main_text(
     pages: DataFrame, id_column: str = "page_id", html_column: str = "html", others: tuple[str, ...] = ("url",)
 ) -> DataFrame:
     """``id_column``, ``others``, ``text`` and its length ``n_chars`` for every
-    page. A null or empty page has an empty text; of two equally long stretches
-    of text the first counts; repeated rows give repeated rows."""
+    page. A null or empty page has an empty text; repeated rows give repeated
+    rows."""
     named = [id_column, *others]
 
     def work(chunks: Iterator[Rows]) -> Iterator[Rows]:
