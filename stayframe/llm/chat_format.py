@@ -1,38 +1,78 @@
 """Chat logs as training texts, without snapshots of conversations that went on.
 
-Logs often hold a conversation anew after every turn. A rolling hash names each
-prefix of a conversation; one whose whole hash is a shorter prefix of another is
-an earlier snapshot and goes. What remains is rendered.
+Logs often hold a conversation anew after every turn. A hash names each prefix of
+a conversation: the exclusive or of its turns' hashes, which include their places.
+A conversation that is a shorter prefix of another is an earlier snapshot and goes.
+What remains is rendered.
+
+Turns are dealt into ranges, so that a conversation of any length is numbered,
+hashed and rendered in pieces, and no task or row has to hold it whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayframe.session import materialize
 
+#: Turns rendered into one row.
+PART_TURNS = 1000
+#: Characters of a text by which turns of one number are dealt into ranges.
+DEALT_BY = 1000
+
+
+def numbered(turns: DataFrame) -> DataFrame:
+    """Each different turn with its ``chat``, its place ``n`` there from 1, the
+    chat's ``n_turns``, and the ``piece`` of the chat that it was dealt to."""
+    missing = F.col("conv_id").isNull()
+    said = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+    alone = F.when(missing, F.xxhash64("role", "text"))
+    chat = F.struct(missing.alias("missing"), "conv_id", alone.alias("alone"))
+    said = said.select(chat.alias("chat"), F.when(~missing, F.col("turn")).alias("turn"), "role", "text").distinct()
+    dealt = said.repartitionByRange("chat", "turn", "role", F.left("text", F.lit(DEALT_BY)))
+    dealt = materialize(dealt.withColumn("piece", F.spark_partition_id()))
+    every = Window.partitionBy("chat")
+    pieces = dealt.groupBy("chat", "piece").agg(F.count("*").alias("size")).select(
+        "chat", "piece", F.sum("size").over(every).alias("n_turns"),
+        (F.sum("size").over(every.orderBy("piece")) - F.col("size")).alias("before"),
+    )
+    place = F.row_number().over(Window.partitionBy("chat", "piece").orderBy("turn", "role", "text"))
+    rows = dealt.withColumn("place", place).join(pieces, ["chat", "piece"])
+    return rows.select("chat", "piece", (F.col("before") + F.col("place")).alias("n"), "n_turns", "role", "text")
+
+
+def prefixes(turns: DataFrame) -> DataFrame:
+    """``chat``, ``n``, ``n_turns`` and the ``prefix`` hash of the first ``n`` turns."""
+    hashed = turns.select("chat", "piece", "n", "n_turns", F.xxhash64("n", "role", "text").alias("hash"))
+    pieces = hashed.groupBy("chat", "piece").agg(F.bit_xor("hash").alias("own"))
+    upto = F.bit_xor("own").over(Window.partitionBy("chat").orderBy("piece"))
+    pieces = pieces.select("chat", "piece", upto.bitwiseXOR(F.col("own")).alias("before"))
+    within = F.bit_xor("hash").over(Window.partitionBy("chat", "piece").orderBy("n"))
+    rows = hashed.withColumn("within", within).join(pieces, ["chat", "piece"])
+    return rows.select("chat", "n", "n_turns", F.col("within").bitwiseXOR(F.col("before")).alias("prefix"))
+
 
 def maximal_chats(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``n_turns`` and the rendered ``text`` of each conversation
-    that no longer one begins with; of equal ones that with the smallest id.
+    that no longer one begins with; of equal ones that with the smallest id. Long
+    ones have a row for every ``PART_TURNS`` turns, numbered by ``part`` from 0.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Repeated rows
-    count once, null roles and texts are empty, and rows without a ``conv_id``
-    form one conversation.
+    count once, null roles and texts are empty, and a turn without a ``conv_id``
+    is a conversation of its own.
     """
-    said = F.struct("turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    chats = turns.groupBy("conv_id").agg(F.array_sort(F.collect_set(said)).alias("turns"))
-    start = F.array(F.lit(0).cast("long"))
-    prefixes = F.aggregate(
-        "turns", start, lambda seen, t: F.concat(seen, F.array(F.xxhash64(F.element_at(seen, -1), t["role"], t["text"])))
+    rows = materialize(numbered(turns))
+    hashes = materialize(prefixes(rows))
+    shorter = hashes.filter("n < n_turns").select("n", "prefix").distinct()
+    last = hashes.filter("n = n_turns").join(shorter, ["n", "prefix"], "left_anti")
+    kept = last.groupBy("n", "prefix").agg(F.min("chat").alias("chat")).select("chat")
+    line = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n"))
+    part = F.floor((F.col("n") - 1) / PART_TURNS).cast("int")
+    parts = rows.join(kept, "chat").groupBy("chat", "n_turns", part.alias("part")).agg(
+        F.array_sort(F.collect_list(F.struct("n", line.alias("line")))).alias("lines")
     )
-    chats = materialize(chats.withColumn("prefixes", prefixes).withColumn("whole", F.element_at("prefixes", -1)))
-    shorter = chats.select(F.explode(F.slice("prefixes", 1, F.size("prefixes") - 1)).alias("whole")).distinct()
-    last = chats.select("conv_id", "whole", "turns").join(shorter, "whole", "left_anti")
-    kept = last.groupBy("whole").agg(F.min(F.struct("conv_id", "turns")).alias("chat")).select("chat.*")
-    lines = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n")))
-    return kept.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.array_join(lines, "").alias("text"))
+    return parts.select("chat.conv_id", "n_turns", F.array_join("lines.line", "").alias("text"), "part")
 
 
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
