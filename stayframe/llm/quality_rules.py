@@ -4,7 +4,7 @@ Sequential covering learns from labelled documents: a rule grows condition by
 condition (a statistic above or below a threshold) while it gains on two thirds
 of the documents, loses conditions that don't help on the other third, and is
 kept if it is precise there. Then the next rule is learnt from what no rule
-covers yet. The list becomes one ordered conditional expression, so that it
+covers yet, until none is precise. The list becomes one ordered conditional expression, so that it
 filters any number of documents as they are read.
 """
 
@@ -28,7 +28,6 @@ SYMBOLS = r"[#*$%&|<>]"
 LEARN_FROM = 20_000
 BINS = 24
 MOST_CONDITIONS = 3
-MOST_RULES = 8
 #: Share of low-quality documents among those that a rule rejects, at least.
 PRECISION = 0.97
 
@@ -119,7 +118,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame) -> list[Rule]:
         return []
     learner = Learner(sample, dict(zip(FEATURES, cuts, strict=True)))
     rules: list[Rule] = []
-    while len(rules) < MOST_RULES and (rule := learner.next_rule(rules)):
+    while rule := learner.next_rule(rules):
         rules.append(rule)
     return rules
 
