@@ -41,6 +41,10 @@ from stayframe.session import fresh_path
 FRAGMENTS = re.compile(r" *[^ \n]+| +|\n")
 #: A document's place in its block is stored in 16 bits.
 BLOCK_ROWS = 1 << 16
+#: Texts that lie in pieces at the same time.
+SLICE = 50
+#: Distinct pieces that a worker remembers for each tokenizer.
+MEMORY = 150_000
 
 BLOCKS = (
     "block long, a int, b int, plane int, dense boolean, docs binary,"
@@ -57,7 +61,9 @@ class Vocabulary:
     lengths: np.ndarray
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, "<u4").astype(np.int64) for ids in self.pieces.encode([self.cut(t) for t in texts])]
+        slices = (texts[at : at + SLICE] for at in range(0, len(texts), SLICE))
+        found = (ids for part in slices for ids in self.pieces.encode([self.cut(t) for t in part]))
+        return [np.frombuffer(ids, "<u4").astype(np.int32) for ids in found]
 
 
 def byte_level(path: str) -> Vocabulary:
@@ -67,14 +73,14 @@ def byte_level(path: str) -> Vocabulary:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
     added = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    lengths = np.zeros(tokenizer.get_vocab_size(), np.int32)
     for token, i in tokenizer.get_vocab().items():
         lengths[i] = len(token.encode()) if token in added else sum(c in symbols for c in token)
 
     def encode(new: list[str]) -> Iterable[list[int]]:
         return (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False))
 
-    return Vocabulary(PieceIds(encode), pre_tokens, lengths)
+    return Vocabulary(PieceIds(encode, MEMORY), pre_tokens, lengths)
 
 
 def word_start_pieces(path: str) -> Vocabulary:
@@ -93,7 +99,7 @@ def word_start_pieces(path: str) -> Vocabulary:
         for piece, ids in zip(new, model.encode(new, num_threads=1), strict=True):
             yield ids if b"".join(map(raw.__getitem__, ids)) == piece.encode() else [0]
 
-    return Vocabulary(PieceIds(encode), FRAGMENTS.findall, np.array([len(r) for r in raw], np.int64))
+    return Vocabulary(PieceIds(encode, MEMORY), FRAGMENTS.findall, np.array([len(r) for r in raw], np.int32))
 
 
 @lru_cache(maxsize=1)
@@ -103,7 +109,7 @@ def vocabularies(first: str, second: str) -> tuple[Vocabulary, Vocabulary]:
 
 
 def joined(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *parts])
+    return np.concatenate([np.zeros(0, np.int32), *parts])
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +123,7 @@ def digests(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarr
     """SHA-256 of each document's groups as text: ids of the first tokenizer,
     a bar, ids of the second, and a semicolon between groups. ``until`` holds the
     number of groups up to each document's end."""
-    stream = np.empty(len(a) + len(b), np.int64)
+    stream = np.empty(len(a) + len(b), np.int32)
     last_a, last_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
     stream[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 3 * a + last_a
     stream[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = 3 * b + 2 * last_b
@@ -157,7 +163,7 @@ def aligned_block(ids: list, texts: list[str], first: Vocabulary, second: Vocabu
         if (found == 0).any():
             tokens_a[i] = tokens_b[i] = found[:0]
     a, b = joined(tokens_a), joined(tokens_b)
-    ends_a, ends_b = np.cumsum(first.lengths[a]), np.cumsum(second.lengths[b])
+    ends_a, ends_b = np.cumsum(first.lengths[a], dtype=np.int32), np.cumsum(second.lengths[b], dtype=np.int32)
     n_a, n_b = np.array([len(t) for t in tokens_a]), np.array([len(t) for t in tokens_b])
     doc_ends = np.concatenate([[0], ends_a])[np.cumsum(n_a)]
     # Between two neighbouring cuts lies one token of each side: a link.
@@ -171,7 +177,8 @@ def aligned_block(ids: list, texts: list[str], first: Vocabulary, second: Vocabu
         "n_groups": np.diff(until, prepend=0), "n_links": np.bincount(place, minlength=len(texts)),
         "groups_sha256": digests(a, b, np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b), until),
     }
-    pair = a[at_a] * len(second.lengths) + b[at_b]
+    pair = a[at_a].astype(np.int64) * len(second.lengths) + b[at_b]
+    del cuts, at_a, at_b, shared, ends_a, ends_b
     held, times = distinct(pair * len(texts) + place)
     pair, place, beyond = held // len(texts), held % len(texts), times - 1
     for plane in range(1 + int(beyond.max(initial=0)).bit_length()):
