@@ -144,6 +144,16 @@ def chart_latest_pivot(records: DataFrame) -> DataFrame:
     return latest_blocks(records, chart_specs()).select(preset.STAY, *chart_features())
 
 
+def all_specs() -> list[MeasureSpec]:
+    """Every measure of the preset layout."""
+    return [capillary_spec(), *lab_specs(), *chart_specs()]
+
+
+def block_features() -> list[Column]:
+    """The columns of all blocks, from one struct for each of ``all_specs``."""
+    return [*capillary_features(), *lab_features(), *chart_features()]
+
+
 def all_blocks(records: DataFrame, capillary: bool = True, labs: bool = True, charts: bool = True) -> DataFrame:
     """The chosen blocks of every stay with any row of them, from one
     aggregation."""

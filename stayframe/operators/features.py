@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayframe import preset
+from stayframe.operators.as_of import latest_as_of
 from stayframe.operators.blocks import (
     CAPILLARY_COLUMNS,
     LAB_COLUMNS,
     all_blocks,
+    all_specs,
+    block_features,
     chart_columns,
 )
-from stayframe.operators.demographics import clean_demographics, zero_filled_numbers
+from stayframe.operators.demographics import DEMOGRAPHIC_NUMBERS, INDICATOR_COLUMNS, clean_demographics, zero_filled_numbers
 from stayframe.operators.scaling import ScalerStats, apply_scaler, fit_scaler
 from stayframe.session import materialize
 
@@ -86,6 +89,24 @@ def unscaled_features(records: DataFrame) -> DataFrame:
     return out.withColumns(casts).select(preset.ROW_ID, preset.STAY, *preset.FEATURES)
 
 
+def prediction_time_features(records: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The 54 unscaled features of each prediction and demographic row of its
+    stay, from readings up to the prediction's offset only.
+
+    ``predictions`` has ``prediction_id``, the stay and ``prediction_offset``.
+    Predictions without an offset or without a demographic row give no row.
+    """
+    due = predictions.where(F.col("prediction_offset").isNotNull()).select("prediction_id", preset.STAY, "prediction_offset")
+    moments = due.select(preset.STAY, F.col("prediction_offset").alias(preset.OFFSET))
+    known = latest_as_of(records, moments, all_specs()).select(
+        preset.STAY, F.col(preset.OFFSET).alias("prediction_offset"), *block_features()
+    )
+    spine = zero_filled_numbers(clean_demographics(records)).withColumn("age", F.col("age").cast("int"))
+    return due.join(known, [preset.STAY, "prediction_offset"]).join(spine, preset.STAY).select(
+        "prediction_id", preset.ROW_ID, preset.STAY, "prediction_offset", *DEMOGRAPHIC_NUMBERS, *INDICATOR_COLUMNS, *BLOCK_COLUMNS
+    )
+
+
 @dataclass(frozen=True)
 class FeatureState:
     """What the features learn from training data: the scaler statistics.

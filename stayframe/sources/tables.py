@@ -46,11 +46,20 @@ SCORE_SCHEMA = T.StructType(
     ]
 )
 
+PREDICTION_SCHEMA = T.StructType(
+    [
+        T.StructField("prediction_id", T.LongType()),
+        T.StructField("patientunitstayid", T.LongType()),
+        T.StructField("prediction_offset", T.DoubleType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "train_records": RECORD_LOG_SCHEMA,
     "score_records": RECORD_LOG_SCHEMA,
     "stay_outcomes": OUTCOME_SCHEMA,
     "submission_template": SCORE_SCHEMA,
+    "prediction_times": PREDICTION_SCHEMA,
 }
 
 
@@ -81,3 +90,7 @@ def stay_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "submission_template")
+
+
+def prediction_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "prediction_times")
