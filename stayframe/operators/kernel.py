@@ -1,17 +1,13 @@
-"""Approximate radial-kernel soft-margin classifier on Spark.
+"""Approximate radial-kernel classifier on Spark.
 
-Spark ML has no kernel SVM, so the kernel is approximated with the Nystrom
+Spark ML has no kernel classifier, so the kernel is approximated with the Nystrom
 method (Williams and Seeger, 2001):
 
 1. pick m training rows as landmarks by smallest seeded hash of their row id
    (a distributed top-m, so only m rows reach the driver);
 2. eigendecompose the m x m kernel matrix on the driver and keep the
    eigenvalues above a relative floor; ``projection = U / sqrt(lambda)``;
-3. map every row to ``k(x, landmarks) @ projection`` in an Arrow-batched
-   pandas UDF, with landmarks and projection broadcast (their size depends
-   on m and the feature count, never on the number of rows);
-4. fit ``LinearSVC`` with ``regParam = 1 / (C * n)``, which is the soft-margin
-   objective ``0.5 |w|^2 + C * sum(hinge)`` divided by ``C * n``.
+3. fit a linear classifier on ``k(x, landmarks) @ projection`` (``soft_margin``).
 
 A fitted model folds the projection into the weights, so the margin of a row
 is ``sum_j alpha_j exp(-gamma |x - l_j|^2) + b``: scoring is one pandas UDF
@@ -20,7 +16,6 @@ whose per-row arithmetic never depends on the other rows in the batch.
 
 from __future__ import annotations
 
-import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -28,8 +23,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +31,6 @@ from stayframe import preset
 from stayframe.operators.sampling import hash_order
 
 ROWS_PER_BLOCK = 256
-log = logging.getLogger("stayframe.kernel")
 
 # The UDFs below call this module's NumPy helpers; shipping them with the
 # UDF means executors need NumPy and pandas, not this package.
@@ -55,6 +47,12 @@ def squared_distances(x: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return out
 
 
+def near_squared_distances(x: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """The same but for rounding, by one matrix product: for fitting, where rows
+    are only added up."""
+    return np.maximum((x**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * x @ landmarks.T, 0)
+
+
 def rbf(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(-gamma * squared_distances(x, landmarks))
 
@@ -65,7 +63,7 @@ def pick_landmarks(df: DataFrame, feature_cols: Sequence[str], m: int, seed: int
     rows = (
         df.select(key, *feature_cols)
         .withColumn("_h", hash_order(seed, key, "landmark:"))
-        .orderBy("_h", key)
+        .orderBy("_h", key, *feature_cols)
         .limit(m)
         .collect()
     )
@@ -80,83 +78,50 @@ def nystrom_projection(landmarks: np.ndarray, gamma: float, floor: float = 1e-10
     return vecs[:, keep] / np.sqrt(vals[keep])
 
 
-def _features_matrix(cols: Sequence[pd.Series]) -> np.ndarray:
+def features_matrix(cols: Sequence[pd.Series]) -> np.ndarray:
     return np.column_stack([c.to_numpy(dtype=float, na_value=0.0) for c in cols])
 
 
-def kernel_map(df: DataFrame, feature_cols: Sequence[str], landmarks: np.ndarray, projection: np.ndarray,
-               gamma: float, out_col: str = "phi") -> DataFrame:
-    """Add the Nystrom feature vector of every row as a Spark ML vector."""
-    bc = df.sparkSession.sparkContext.broadcast((landmarks, projection, float(gamma)))
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def phi(*cols: pd.Series) -> pd.Series:
-        lm, proj, g = bc.value
-        mapped = rbf(_features_matrix(cols), lm, g) @ proj
-        return pd.Series(list(mapped))
-
-    return df.withColumn(out_col, array_to_vector(phi(*[F.col(c).cast("double") for c in feature_cols])))
-
-
 @dataclass
 class KernelModel:
-    """A fitted kernel expansion: margin(x) = sum_j alpha_j k(x, l_j) + b."""
+    """A fitted kernel expansion: margin(x) = sum_j alpha_j k(x, l_j) + b. The
+    ``linear`` kernel is the inner product."""
 
     gamma: float
     landmarks: np.ndarray
     alpha: np.ndarray
     intercept: float
     feature_cols: tuple[str, ...]
-
-    def margin_column(self, df: DataFrame, inputs: Sequence[Column] | None = None) -> Column:
+    kernel: str = "rbf"
+
+    def margins(self, x: np.ndarray) -> np.ndarray:
+        """Margins of rows of features, each computed on its own."""
+        if self.kernel == "linear":
+            return (x * (self.alpha @ self.landmarks)).sum(axis=1) + self.intercept
+        return (rbf(x, self.landmarks, self.gamma) * self.alpha[None, :]).sum(axis=1) + self.intercept
+
+    def margins_replacing(self, x: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Per row and feature, the margin with only that feature's value taken
+        from ``new``."""
+        if self.kernel == "linear":
+            return self.margins(x)[:, None] + (new - x) * (self.alpha @ self.landmarks)
+        out, distances = np.empty(x.shape), squared_distances(x, self.landmarks)
+        for j in range(x.shape[1]):
+            at = self.landmarks[None, :, j]
+            moved = distances + ((new[:, j, None] - at) ** 2 - (x[:, j, None] - at) ** 2)
+            out[:, j] = (np.exp(-self.gamma * moved) * self.alpha[None, :]).sum(axis=1) + self.intercept
+        return out
+
+    def margin_column(self, inputs: Sequence[Column] | None = None) -> Column:
         """The margin as a column; ``inputs`` are the feature expressions in
         model order (default: the feature columns themselves)."""
-        bc = df.sparkSession.sparkContext.broadcast((self.landmarks, self.alpha, self.intercept, self.gamma))
-
         @F.pandas_udf(T.DoubleType())
         def margin(*cols: pd.Series) -> pd.Series:
-            lm, alpha, b, g = bc.value
-            k = rbf(_features_matrix(cols), lm, g)
-            return pd.Series((k * alpha[None, :]).sum(axis=1) + b)
+            return pd.Series(self.margins(features_matrix(cols)))
 
         if inputs is None:
             inputs = [F.col(c) for c in self.feature_cols]
         return margin(*[c.cast("double") for c in inputs])
 
     def with_margin(self, df: DataFrame, out_col: str = "margin") -> DataFrame:
-        return df.withColumn(out_col, self.margin_column(df))
-
-
-def fit_kernel_svm(train: DataFrame, feature_cols: Sequence[str], label: str, gamma: float, c: float = preset.SVM_C,
-                   m: int = 256, seed: int = preset.SEED, max_iter: int = 100, tol: float = 1e-6,
-                   landmarks: np.ndarray | None = None, n_rows: int | None = None,
-                   rows_per_partition: int = 200_000) -> KernelModel:
-    """Fit the approximate kernel classifier on ``train``.
-
-    The mapped rows are persisted for the iterations of the linear solver
-    and released afterwards. Every solver iteration is one pass over them,
-    so they are held in about one partition per ``rows_per_partition`` rows:
-    enough tasks for large inputs, few for small ones.
-    """
-    lm = pick_landmarks(train, feature_cols, m, seed) if landmarks is None else landmarks
-    proj = nystrom_projection(lm, gamma)
-    n = n_rows if n_rows is not None else train.count()
-    parts = max(1, -(-n // rows_per_partition))
-    mapped = kernel_map(train.select(label, *feature_cols), feature_cols, lm, proj, gamma).select(
-        F.col(label).cast("double").alias("label"), "phi"
-    )
-    mapped = mapped.repartition(parts).persist()
-    try:
-        svc = LinearSVC(
-            featuresCol="phi", labelCol="label", regParam=1.0 / (c * max(n, 1)), maxIter=max_iter, tol=tol,
-            standardization=False, fitIntercept=True,
-        )
-        fitted = svc.fit(mapped)
-        steps = fitted.summary().totalIterations
-        log.info("kernel fit gamma %s: %d rows, %d iterations", gamma, n, steps)
-        if steps >= max_iter:
-            log.warning("kernel fit gamma %s stopped after %d iterations, above its tolerance %s", gamma, steps, tol)
-    finally:
-        mapped.unpersist()
-    w = np.asarray(fitted.coefficients.toArray(), dtype=float)
-    return KernelModel(float(gamma), lm, proj @ w, float(fitted.intercept), tuple(feature_cols))
+        return df.withColumn(out_col, self.margin_column())

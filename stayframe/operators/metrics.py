@@ -2,78 +2,75 @@
 
 AUROC and ROC points need, for every distinct score, the count of negatives
 (and positives) scored below it. Scores are first reduced to one row per
-distinct value; prefix sums over that table are then built in two levels
-(buckets cut at approximate quantiles, a bounded table of bucket totals, and
-a window inside each bucket), so no single task ever holds the whole table.
+distinct value and group. Those rows are dealt out in score order into chunks of
+about equal size; sums run inside each chunk and start from the totals of the
+chunks before it. So a large group is spread over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from stayframe.session import materialize
 
-def _with_bucket(df: DataFrame, order: str, bounds: Sequence[float]) -> DataFrame:
-    """Add ``_b``: the number of bounds at or below ``order`` (a binary
-    search in the JVM)."""
-    if not bounds:
-        return df.withColumn("_b", F.lit(0))
-    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="_bd", handleInvalid="keep").transform(df)
-    return bucketed.withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
-
-
-def prefix_sums(df: DataFrame, order: str, cols: Sequence[str], n_buckets: int = 256) -> DataFrame:
-    """Add ``<col>_before``: the sum of ``col`` over rows with a smaller
-    ``order`` value. ``order`` must be distinct per row."""
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(df.approxQuantile(order, probs, 1.0 / (4 * n_buckets)))) if n_buckets > 1 else []
-    rows = _with_bucket(df, order, bounds)
-    totals = rows.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_s_{c}") for c in cols])
-    inner = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    # At most n_buckets rows, so broadcasting the bucket starts is bounded.
-    out = rows.join(F.broadcast(starts), "_b")
-    return out.select(
+
+def prefix_sums(df: DataFrame, order: str, cols: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``<col>_before``: the sum of ``col`` over rows of the same group with a
+    smaller ``order`` value, which must be distinct within a group. Null is a
+    group of its own."""
+    # Written out, because chunk limits are drawn from a sample: both uses must see the same.
+    rows = materialize(df.repartitionByRange(*groups, order).withColumn("_chunk", F.spark_partition_id()))
+    prior = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*groups, "_chunk").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    starts = totals.select(
+        F.col("_chunk").alias("_k"), *[F.col(g).alias(f"_g_{g}") for g in groups],
+        *[F.coalesce(F.sum(f"_t_{c}").over(prior), F.lit(0)).alias(f"_s_{c}") for c in cols],
+    )
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in groups], F.col("_chunk") == F.col("_k"))
+    inner = Window.partitionBy(*groups, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(starts, same).select(
         *df.columns,
         *[(F.col(f"_s_{c}") + F.coalesce(F.sum(c).over(inner), F.lit(0))).alias(f"{c}_before") for c in cols],
     )
 
 
-def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    """One row per distinct score: positives and negatives at that score."""
-    return df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(score).alias("score")).agg(
+def score_counts(df: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct score: positives and negatives at it."""
+    known = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    return known.groupBy(*groups, F.col(score).alias("score")).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("pos"), F.sum((F.col(label) == 0).cast("long")).alias("neg")
     )
 
 
-def auroc(df: DataFrame, score: str, label: str, n_buckets: int = 256) -> DataFrame:
-    """One row: exact AUROC with ties counting half, n_pos, n_neg.
+def auroc(df: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact AUROC with ties counting half, n_pos and n_neg: one row for each
+    group, or one row for all.
 
     AUROC = sum over scores of pos * (negatives below + neg / 2) / (P * N);
     null when a class is empty.
     """
-    counts = prefix_sums(score_counts(df, score, label), "score", ["neg"], n_buckets)
-    agg = counts.agg(
+    counts = prefix_sums(score_counts(df, score, label, groups), "score", ["neg"], groups)
+    agg = counts.groupBy(*groups).agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("_u"),
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
     )
     return agg.select(
+        *groups,
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / F.col("n_pos") / F.col("n_neg")).alias("auroc"),
         F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"),
     )
 
 
-def roc_points(df: DataFrame, score: str, label: str, n_buckets: int = 256) -> DataFrame:
+def roc_points(df: DataFrame, score: str, label: str) -> DataFrame:
     """Per distinct score t: tpr and fpr of the rule 'score >= t'."""
-    counts = prefix_sums(score_counts(df, score, label), "score", ["pos", "neg"], n_buckets)
+    counts = prefix_sums(score_counts(df, score, label), "score", ["pos", "neg"])
     totals = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("P"), F.sum((F.col(label) == 0).cast("long")).alias("N")
     )

@@ -2,8 +2,8 @@
 
 One run: build the unscaled features of labelled stays, split stays 80/20 by
 a seeded hash, fit the scaler on the training side only, assign stratified
-folds on the training side, tune gamma by five-fold accuracy, refit the
-winner on the whole training side, calibrate with Platt scaling on the
+folds on the training side, choose among candidates by a five-fold metric,
+refit the winner on the whole training side, calibrate with Platt scaling on the
 winner's out-of-fold margins, and score the hold-out side. Hold-out stays
 never take part in any fit.
 
@@ -27,10 +27,11 @@ from stayframe import preset
 from stayframe.operators import metrics
 from stayframe.operators.calibration import PlattScaler, fit_platt
 from stayframe.operators.features import FeatureState, labelled_stays, unscaled_features
-from stayframe.operators.kernel import KernelModel, fit_kernel_svm
+from stayframe.operators.kernel import KernelModel, pick_landmarks
 from stayframe.operators.sampling import stratified_folds, train_test_split
 from stayframe.operators.scaling import ScalerStats, scaled_expressions
-from stayframe.operators.tuning import GridResult, grid_search
+from stayframe.operators.soft_margin import Candidate, fit_all
+from stayframe.operators.tuning import CrossValidation, cross_validate
 from stayframe.session import fresh_path, materialize
 
 log = logging.getLogger("stayframe.training")
@@ -38,15 +39,13 @@ log = logging.getLogger("stayframe.training")
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    gammas: tuple[float, ...] = preset.GAMMA_GRID
-    c: float = preset.SVM_C
+    candidates: tuple[Candidate, ...] = tuple(Candidate("rbf", preset.SVM_C, g) for g in preset.GAMMA_GRID)
+    metric: str = "accuracy"
     n_folds: int = preset.N_FOLDS
     seed: int = preset.SEED
     train_share: float = preset.TRAIN_SHARE
     landmarks: int = 256
-    max_iter: int = 50
-    tol: float = 1e-4
-    parallelism: int = 16
+    tol: float = 1e-5
 
 
 @dataclass
@@ -57,16 +56,16 @@ class TrainedModel:
     kernel: KernelModel
     platt: PlattScaler
 
-    def margin_column(self, unscaled: DataFrame):
+    def margin_column(self):
         """The margin of unscaled feature rows, scaling inside the expression."""
         scaled = scaled_expressions(self.state.scaler)
         inputs = [scaled.get(c, F.col(c)) for c in self.kernel.feature_cols]
-        return self.kernel.margin_column(unscaled, inputs)
+        return self.kernel.margin_column(inputs)
 
     def score(self, unscaled: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability`` (of class 1) to unscaled feature
         rows, leaving the feature columns as they are."""
-        with_margin = unscaled.withColumn("margin", self.margin_column(unscaled))
+        with_margin = unscaled.withColumn("margin", self.margin_column())
         return with_margin.withColumn("probability", self.platt.probability(F.col("margin")))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -74,6 +73,7 @@ class TrainedModel:
         params = spark.createDataFrame(
             [
                 Row(
+                    kernel=self.kernel.kernel,
                     gamma=self.kernel.gamma,
                     intercept=self.kernel.intercept,
                     platt_a=self.platt.a,
@@ -104,7 +104,7 @@ class TrainedModel:
         landmarks = np.array([r["landmark"] for r in lm_rows], dtype=float)
         alpha = np.array([r["alpha"] for r in lm_rows], dtype=float)
         stats = ScalerStats(tuple(p["scaler_cols"]), tuple(p["scaler_means"]), tuple(p["scaler_sds"]))
-        kernel = KernelModel(float(p["gamma"]), landmarks, alpha, float(p["intercept"]), tuple(p["feature_cols"]))
+        kernel = KernelModel(float(p["gamma"]), landmarks, alpha, float(p["intercept"]), tuple(p["feature_cols"]), p["kernel"])
         return cls(FeatureState(stats), kernel, PlattScaler(float(p["platt_a"]), float(p["platt_b"])))
 
     @staticmethod
@@ -118,7 +118,8 @@ class TrainedModel:
 @dataclass
 class TrainingRun:
     model: TrainedModel
-    grid: GridResult
+    chosen: Candidate
+    validation: CrossValidation
     train_rows: DataFrame
     holdout: DataFrame
     n_train: int
@@ -128,24 +129,31 @@ class TrainingRun:
     extra: dict = field(default_factory=dict)
 
     def grid_table(self, spark: SparkSession) -> DataFrame:
-        best = self.grid.best_gamma()
-        rows = [(g, mean, lo, hi, g == best) for g, mean, lo, hi in self.grid.summary()]
+        """Fold accuracy of each candidate's gamma, and the chosen one."""
+        folds = zip(self.validation.candidates, self.validation.accuracies, strict=True)
+        rows = [(c.gamma, sum(a) / len(a), min(a), max(a), c == self.chosen) for c, a in folds]
         schema = "gamma double, fold_accuracy_mean double, fold_accuracy_min double, fold_accuracy_max double, chosen boolean"
         return spark.createDataFrame(rows, schema)
 
+    def auroc(self) -> float | None:
+        """The hold-out AUROC; null without both classes."""
+        if "auroc" not in self.extra:
+            self.extra["auroc"] = metrics.auroc(self.holdout, "probability", "label").first()["auroc"]
+        return self.extra["auroc"]
+
     def summary(self, spark: SparkSession) -> DataFrame:
-        auroc = metrics.auroc(self.holdout, "probability", "label").select("auroc")
-        return auroc.select(
-            F.lit(self.n_train).cast("long").alias("n_train"),
-            F.lit(self.n_test).cast("long").alias("n_test"),
-            F.lit(self.grid.best_gamma()).alias("gamma"),
-            "auroc",
-        )
+        row = (self.n_train, self.n_test, self.chosen.gamma, self.auroc())
+        return spark.createDataFrame([row], "n_train long, n_test long, gamma double, auroc double")
 
 
 def labelled_feature_rows(records: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Unscaled feature rows of stays with a resolved 0/1 label."""
-    return unscaled_features(records).join(labelled_stays(outcomes), preset.STAY)
+    """Unscaled feature rows of stays whose outcome is 0 or 1."""
+    return with_outcome(unscaled_features(records), outcomes)
+
+
+def with_outcome(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Rows of stays whose outcome is 0 or 1, with their ``label``."""
+    return rows.join(labelled_stays(outcomes).where(F.col("label").isin(0, 1)), preset.STAY)
 
 
 def split_and_fold(rows: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -158,46 +166,45 @@ def split_and_fold(rows: DataFrame, settings: TrainingSettings) -> DataFrame:
     return rows.join(assigned.select(preset.STAY, "split", "fold"), preset.STAY)
 
 
-def fit_at_gamma(train_rows: DataFrame, gamma: float, settings: TrainingSettings, n_rows: int) -> KernelModel:
-    return fit_kernel_svm(
-        train_rows, preset.FEATURES, "label", gamma, settings.c, settings.landmarks, settings.seed,
-        settings.max_iter, settings.tol, n_rows=n_rows,
-    )
+def fit(train_rows: DataFrame, candidate: Candidate, settings: TrainingSettings) -> KernelModel:
+    """The candidate fitted on all training rows."""
+    landmarks = pick_landmarks(train_rows, preset.FEATURES, settings.landmarks, settings.seed)
+    return fit_all(train_rows, preset.FEATURES, [(candidate, None)], {None: landmarks}, {None: train_rows.count()}, settings.tol)[0]
 
 
 def train(records: DataFrame, outcomes: DataFrame, model_dir: str, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
-    """The full training run; the model is saved under ``model_dir``."""
-    spark = records.sparkSession
-    labelled = materialize(labelled_feature_rows(records, outcomes))
-    rows = materialize(split_and_fold(labelled, settings))
+    """The full training run on a record log; the model is saved under ``model_dir``."""
+    return train_on_features(labelled_feature_rows(records, outcomes), model_dir, settings)
+
+
+def train_on_features(labelled: DataFrame, model_dir: str, settings: TrainingSettings = TrainingSettings()) -> TrainingRun:
+    """The training run on unscaled feature rows with a stay and a ``label`` of 0
+    or 1. Columns beside the features are kept in the hold-out rows."""
+    spark = labelled.sparkSession
+    keys = [c for c in labelled.columns if c not in (*preset.FEATURES, "label")]
+    rows = materialize(split_and_fold(materialize(labelled), settings))
     state = FeatureState.fit(rows.where(F.col("split") == "train"))
     scaled = state.transform(rows)
     train_rows = materialize(scaled.where(F.col("split") == "train"))
     test_rows = scaled.where(F.col("split") == "test")
     sides = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.countDistinct(preset.STAY).alias("n")).collect()}
-    n_train_rows = train_rows.count()
 
-    grid = grid_search(
-        train_rows, preset.FEATURES, settings.gammas, settings.c, settings.n_folds, settings.landmarks,
-        settings.seed, settings.max_iter, settings.tol, settings.parallelism,
+    validation = cross_validate(
+        train_rows, preset.FEATURES, settings.candidates, settings.n_folds, settings.landmarks, settings.seed, settings.tol, keys
     )
-    for g, mean, lo, hi in grid.summary():
-        log.info("gamma %s: fold accuracy mean %.6f min %.6f max %.6f", g, mean, lo, hi)
-    best = grid.best_gamma()
-    platt = fit_platt(grid.oof_margins(best))
-    kernel = fit_at_gamma(train_rows, best, settings, n_train_rows)
+    chosen = validation.best(settings.metric)
+    platt = fit_platt(validation.oof_margins(chosen))
+    kernel = fit(train_rows, chosen, settings)
     model = TrainedModel(state, kernel, platt)
-    model.save(spark, model_dir)
-    grid_rows = [(g, mean, lo, hi, g == best) for g, mean, lo, hi in grid.summary()]
-    spark.createDataFrame(
-        grid_rows, "gamma double, fold_accuracy_mean double, fold_accuracy_min double, fold_accuracy_max double, chosen boolean"
-    ).coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/grid")
 
     held = kernel.with_margin(test_rows).withColumn("probability", platt.probability(F.col("margin")))
-    holdout = materialize(held.select(preset.ROW_ID, preset.STAY, "label", *preset.FEATURES, "margin", "probability"))
-    run = TrainingRun(model, grid, train_rows, holdout, int(sides.get("train", 0)), int(sides.get("test", 0)), model_dir, settings)
-    auroc = run.summary(spark).first()["auroc"]
-    log.info("hold-out AUROC %s (gamma %s, %d train stays, %d hold-out stays)", auroc, best, run.n_train, run.n_test)
+    holdout = materialize(held.select(*keys, "label", *preset.FEATURES, "margin", "probability"))
+    run = TrainingRun(
+        model, chosen, validation, train_rows, holdout, int(sides.get("train", 0)), int(sides.get("test", 0)), model_dir, settings
+    )
+    run.summary(spark).coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/summary")
+    model.save(spark, model_dir)
+    log.info("hold-out AUROC %s (%s, %d train stays, %d hold-out stays)", run.auroc(), chosen, run.n_train, run.n_test)
     return run
 
 

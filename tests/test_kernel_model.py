@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stayframe.operators import metrics
 from stayframe.operators.calibration import fit_platt
-from stayframe.operators.kernel import fit_kernel_svm, nystrom_projection, rbf, squared_distances
+from stayframe.operators.kernel import near_squared_distances, nystrom_projection, rbf, squared_distances
+from stayframe.operators.soft_margin import NARROW, Candidate, fit_all
 
 FEATS = ["x0", "x1", "x2", "x3"]
 
@@ -31,7 +32,7 @@ def radial(spark):
 def test_kernel_beats_linear_on_radial_classes(radial):
     train, test, x = radial
     landmarks = x[:64]
-    model = fit_kernel_svm(train, FEATS, "label", gamma=0.1, c=10.0, max_iter=60, landmarks=landmarks, n_rows=400)
+    model = fit_all(train, FEATS, [(Candidate("rbf", 10.0, 0.1), None)], {None: landmarks}, {None: 400})[0]
     kernel_auc = metrics.auroc(model.with_margin(test), "margin", "label").first()["auroc"]
     assembler = VectorAssembler(inputCols=FEATS, outputCol="v")
     lr = LogisticRegression(featuresCol="v", labelCol="y").fit(assembler.transform(train.withColumn("y", F.col("label").cast("double"))))
@@ -43,7 +44,7 @@ def test_kernel_beats_linear_on_radial_classes(radial):
 
 def test_margin_does_not_depend_on_batch(radial, spark):
     train, test, x = radial
-    model = fit_kernel_svm(train, FEATS, "label", gamma=0.1, max_iter=20, landmarks=x[:32], n_rows=400)
+    model = fit_all(train, FEATS, [(Candidate("rbf", 10.0, 0.1), None)], {None: x[:32]}, {None: 400})[0]
     batch = {r["row_id"]: r["margin"] for r in model.with_margin(test.repartition(3)).collect()}
     alone = model.with_margin(test.where("row_id = 517")).first()["margin"]
     assert alone == batch[517]
@@ -57,6 +58,38 @@ def test_nystrom_matches_exact_kernel_on_landmarks():
     assert np.allclose(phi @ phi.T, rbf(lm, lm, 0.5), atol=1e-8)
     d = squared_distances(lm[:5], lm)
     assert np.allclose(d, ((lm[:5, None, :] - lm[None]) ** 2).sum(-1))
+    assert np.allclose(d, near_squared_distances(lm[:5], lm))
+
+
+def test_fits_reach_the_least_loss_together(radial):
+    """No small change of the weights lowers the loss of any fit, whatever the
+    others do, and a left-out fold has no say."""
+    train, _, x = radial
+    y = np.array([r["label"] for r in train.orderBy("row_id").collect()]) * 2.0 - 1
+    fold = np.arange(400) % 2
+    wanted = [(Candidate("linear", c), k) for c in (0.01, 100.0) for k in (0, 1, None)]
+    folds = train.withColumn("fold", (F.col("row_id") % 2).cast("int")).repartition(3)
+    models = fit_all(folds, FEATS, wanted, {}, {0: 200, 1: 200, None: 400}, tol=1e-9)
+    alone = fit_all(folds.where("fold = 1"), FEATS, [(wanted[0][0], None)], {}, {None: 200}, tol=1e-9)[0]
+    assert np.allclose(alone.alpha, models[0].alpha, atol=1e-4)
+    for (candidate, k), model in zip(wanted, models, strict=True):
+        own = np.ones(400, bool) if k is None else fold != k
+
+        def loss(w: np.ndarray) -> float:
+            short = 1 - y[own] * (x[:400][own] @ w[:-1] + w[-1])
+            hinge = np.where(short < NARROW, np.maximum(short, 0) ** 2 / (2 * NARROW), short - NARROW / 2)
+            return w[:-1] @ w[:-1] / (2 * candidate.c * own.sum()) + hinge.mean()
+
+        best = np.append(model.alpha, model.intercept)
+        for change in np.random.default_rng(3).normal(size=(200, 5)) * 0.01:
+            assert loss(best) <= loss(best + change) + 1e-7
+
+
+def test_fit_without_rows_or_with_one_class(spark, radial):
+    train = radial[0]
+    for rows, n in ((train.limit(0), 0), (train.where("label = 0"), 300)):
+        model = fit_all(rows, FEATS, [(Candidate("linear", 1.0), None)], {}, {None: n})[0]
+        assert np.isfinite(model.alpha).all() and model.intercept <= 0
 
 
 def test_platt_probabilities_are_monotone_and_calibrated(spark):

@@ -28,15 +28,32 @@ def test_auroc_with_ties(spark):
     assert (row["n_pos"], row["n_neg"]) == (3, 3)
 
 
-def test_auroc_and_roc_match_brute_force_across_buckets(spark):
+def test_auroc_of_groups_matches_brute_force(spark):
+    """One group holds most rows, null is a group, and one lacks a class."""
+    rng = random.Random(8)
+    rows = [(rng.choice(["a"] * 8 + ["b", None]), rng.randint(0, 30) / 7, int(rng.random() < 0.3)) for _ in range(2000)] + [("c", 1.0, 0)] * 5
+    df = spark.createDataFrame(rows, "kind string, score double, label int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r["kind"]: r for r in metrics.auroc(df, "score", "label", ["kind"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert set(found) == {"a", "b", "c", None} and found["c"]["auroc"] is None and found["c"]["n_neg"] == 5
+    for kind in ("a", "b", None):
+        assert math.isclose(found[kind]["auroc"], brute_auroc([(s, y) for k, s, y in rows if k == kind]), rel_tol=1e-12)
+
+
+def test_auroc_and_roc_match_brute_force_across_chunks(spark):
     rng = random.Random(7)
     pairs = [(float(rng.randint(0, 40)), int(rng.random() < 0.3)) for _ in range(500)] + [(None, 1), (3.0, None)]
     df = spark.createDataFrame(pairs, "score double, label int").repartition(5)
     valid = [(s, y) for s, y in pairs if s is not None and y is not None]
-    for buckets in (1, 4, 64):
-        got = metrics.auroc(df, "score", "label", n_buckets=buckets).first()["auroc"]
-        assert math.isclose(got, brute_auroc(valid), rel_tol=1e-12)
-    points = sorted((r["threshold"], r["tpr"], r["fpr"]) for r in metrics.roc_points(df, "score", "label", 8).collect())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert math.isclose(metrics.auroc(df, "score", "label").first()["auroc"], brute_auroc(valid), rel_tol=1e-12)
+        points = sorted((r["threshold"], r["tpr"], r["fpr"]) for r in metrics.roc_points(df, "score", "label").collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     P = sum(1 for _, y in valid if y == 1)
     N = len(valid) - P
     for t, tpr, fpr in points:
