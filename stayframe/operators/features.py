@@ -83,7 +83,12 @@ def demographic_spine_join(records: DataFrame) -> DataFrame:
 
 def unscaled_features(records: DataFrame) -> DataFrame:
     """row_id, stay and the 54 layout features before scaling."""
-    out = spine_with_blocks(records, all_blocks(records), BLOCK_COLUMNS)
+    return layout_features(clean_demographics(records), all_blocks(records))
+
+
+def layout_features(demographics: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The same from cleaned demographic rows and the blocks of their stays."""
+    out = _zero_fill(zero_filled_numbers(demographics).join(blocks, preset.STAY, "left"), BLOCK_COLUMNS)
     casts = {c: F.col(c).cast("int") for c in preset.UNSCALED_FEATURES}
     casts.update({c: F.col(c).cast("double") for c in preset.SCALED_FEATURES})
     return out.withColumns(casts).select(preset.ROW_ID, preset.STAY, *preset.FEATURES)
