@@ -29,6 +29,9 @@ from stayframe.llm.piece_ids import PieceIds, byte_symbols, load
 
 #: How a byte-level tokenizer splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes from which on a fragment, such as a page of spaces, is left to the
+#: tokenizer itself: the merger's pattern matching has a limit.
+LONG = 100_000
 
 
 class ByteCodec:
@@ -40,9 +43,15 @@ class ByteCodec:
         ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items()}
         merger = tiktoken.Encoding("fragments", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.added = {token.encode(): tokenizer.token_to_id(token) for token in added}
-        self.pieces = PieceIds(
-            lambda new: [[self.added[p]] if p in self.added else merger.encode_ordinary(p.decode()) for p in new]
-        )
+
+        def ids(piece: bytes) -> list[int]:
+            if piece in self.added:
+                return [self.added[piece]]
+            if len(piece) > LONG:
+                return tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            return merger.encode_ordinary(piece.decode())
+
+        self.pieces = PieceIds(lambda new: map(ids, new))
         self.token_bytes = {i: raw for raw, i in (ranks | self.added).items()}
         inside = np.zeros((256, 256), bool)
         for raw in ranks:
