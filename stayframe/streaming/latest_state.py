@@ -26,12 +26,9 @@ def latest_state_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_latest(table: KeyedTable, rows: DataFrame) -> int:
-    """Merge records (raw log rows) into the latest-reading state table."""
-    candidates = latest_per_measure(measure_rows(rows)).persist()
-    try:
-        return table.upsert(candidates, keep_latest(latest_key), unique_keys=True)
-    finally:
-        candidates.unpersist()
+    """Merge records (raw log rows) into the latest-reading state table; returns
+    the number of groups that changed."""
+    return table.upsert(latest_per_measure(measure_rows(rows)), keep_latest(latest_key), unique_keys=True)
 
 
 def run_latest_measure_stream(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,

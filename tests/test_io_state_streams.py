@@ -253,3 +253,27 @@ def test_broken_write_leaves_the_table_as_it_was(spark, monkeypatch):
     assert rows_set(t.read()) == [(1, 1), (2, 1)]
     t.upsert(newer, keep_latest(["run"]))
     assert rows_set(t.read()) == [(1, 1), (2, 2), (3, 2)]
+
+
+def test_updates_write_changed_rows_and_versions_are_merged(spark):
+    """Fifty keys, of which each update changes one; null is a key as well."""
+    path = scratch() + "/t"
+    t = KeyedTable(spark, path, ["stay"], buckets=2)
+    kind = "stay long, run long, note string"
+    expected = {None if i == 0 else i: (0, None) for i in range(50)}
+    assert t.upsert(spark.createDataFrame([(k, *v) for k, v in expected.items()], kind), keep_latest(["run"])) == 50
+    for run in range(1, 7):
+        expected[run] = expected[None] = (run, "new")
+        rows = [(run, run, "new"), (None, run, "new"), (9, 0, None), (10, -1, "older")]
+        assert t.upsert(spark.createDataFrame(rows, kind), keep_latest(["run"])) == 2
+        assert t.upsert(spark.createDataFrame(rows, kind), keep_latest(["run"])) == 0
+        t.merge_versions(most=2)
+        assert {r[0]: (r[1], r[2]) for r in t.read().collect()} == expected
+        assert t.read().count() == 50
+    stored = spark.read.option("recursiveFileLookup", True).parquet(f"{path}/rows").count()
+    again = KeyedTable(spark, path, ["stay"], buckets=2)
+    assert set(again.read().collect()) == set(t.read().collect())
+    # The present and the merged rows before them, not a copy for each update.
+    assert stored <= 2 * 50 + 12
+    again.merge_versions(most=1)
+    assert {r[0]: (r[1], r[2]) for r in again.read().collect()} == expected
