@@ -38,42 +38,47 @@ class Limits:
 
 
 class Example:
-    """What is left to place of one example: ``ids`` as bytes, of which the
-    first ``silent`` tokens bear no loss."""
+    """What is left to place of one example: its ``ids`` as bytes from ``start``
+    to ``end``, of which the first ``silent`` tokens bear no loss."""
 
-    def __init__(self, key, ids: bytes, silent: int = 0):
-        self.key, self.ids, self.silent, self.start, self.total = key, ids, silent, 0, len(ids) // 4
+    def __init__(self, key, ids: bytes, silent: int = 0, start: int = 0, end: int | None = None):
+        self.key, self.ids, self.silent, self.start = key, ids, silent, start
+        self.end = len(ids) // 4 if end is None else end
 
     def loss(self, length: int) -> int:
         """Loss-bearing tokens among the next ``length``."""
         return min(length, max(0, self.start + length - self.silent))
 
     def demands(self) -> tuple[int, int, int]:
-        left = self.total - self.start
+        left = self.end - self.start
         return left, 1, self.loss(left)
 
-    def take(self, length: int) -> tuple:
+    def take(self, length: int) -> Example:
+        """The next ``length`` tokens as an example of their own."""
         start, self.start = self.start, self.start + length
-        return self.key, start, length, zlib.crc32(self.ids[4 * start : 4 * self.start]), self.total
+        return Example(self.key, self.ids, self.silent, start, self.start)
 
+    def piece(self) -> tuple:
+        crc = zlib.crc32(self.ids[4 * self.start : 4 * self.end])
+        return self.key, self.start, self.end - self.start, crc, len(self.ids) // 4
 
-Sequence = list[tuple[Example, tuple]]
 
-
-def place(examples: Iterable[Example], limits: Limits) -> Iterator[tuple[Sequence, bool]]:
-    """Sequences of examples with their pieces, and whether each is full in one
-    dimension; only the last may not be. At most ``WAITING`` examples are held.
+def place(examples: Iterable[Example], limits: Limits) -> Iterator[list[Example]]:
+    """Sequences of examples or parts of them. At most ``WAITING`` examples are
+    held, and what one sequence gave back.
 
     An example that needs more than a whole sequence counts as one that fills
-    it, so it opens sequences rather than being spread over gaps.
+    it, so it opens sequences rather than being spread over gaps. A sequence that
+    can't be filled, because another limit is reached or nothing is left, ends at
+    a power of two, which needs no padding; the rest waits for the next one.
     """
     most = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-    source, waiting = iter(examples), []
+    source, waiting, returned = iter(examples), [], []
     demands = np.zeros((WAITING, 3))
     while True:
         room, sequence = most.copy(), []
         while room.min() >= 1:
-            while len(waiting) < WAITING and (example := next(source, None)):
+            while len(waiting) < WAITING and (example := returned.pop() if returned else next(source, None)):
                 demands[len(waiting)] = np.minimum(example.demands(), most)
                 waiting.append(example)
             if not waiting:
@@ -84,33 +89,32 @@ def place(examples: Iterable[Example], limits: Limits) -> Iterator[tuple[Sequenc
             best = int(np.argmax(np.where(fits, value, -1) if fits.any() else value))
             example = waiting[best]
             silent = max(0, example.silent - example.start)
-            length = int(min(room[0], example.total - example.start, silent + room[2]))
+            length = int(min(room[0], example.end - example.start, silent + room[2]))
             room -= length, 1, example.loss(length)
-            sequence.append((example, example.take(length)))
-            if example.start < example.total:
+            sequence.append(example.take(length))
+            if example.start < example.end:
                 demands[best] = np.minimum(example.demands(), most)
             else:
                 waiting[best], demands[best] = waiting[-1], demands[len(waiting) - 1]
                 waiting.pop()
         if not sequence:
             return
-        yield sequence, room.min() < 1
+        if room[0] >= 1:
+            returned += cut_to_power_of_two(sequence)
+        yield sequence
 
 
-def halves(sequence: Sequence) -> Iterator[list[tuple]]:
-    """The last, partly filled sequence as sequences whose lengths are powers
-    of two, which need no padding."""
-    left = sum(piece[2] for _, piece in sequence)
-    size = 1 << left.bit_length() >> 1
-    part, room = [], size
-    for example, (_, start, length, _, _) in sequence:
-        example.start = start
-        while length:
-            part.append(example.take(n := min(length, room)))
-            length, room, left = length - n, room - n, left - n
-            if not room:
-                yield part
-                part, room = [], 1 << left.bit_length() >> 1
+def cut_to_power_of_two(sequence: list[Example]) -> list[Example]:
+    """Shortens ``sequence`` to the greatest power of two; returns what it loses."""
+    total = sum(part.end - part.start for part in sequence)
+    over, rest = total - (1 << total.bit_length() >> 1), []
+    while over:
+        part = sequence.pop()
+        if (length := part.end - part.start) > over:
+            sequence.append(part.take(length - over))
+        over -= min(over, length)
+        rest.append(part)
+    return rest
 
 
 def pack(
@@ -142,13 +146,12 @@ def pack(
 
     def work(chunks: Iterator[Rows]) -> Iterator[Rows]:
         number, out = TaskContext.get().partitionId() << 40, []
-        for sequence, full in place(examples(chunks), limits):
-            for pieces in [[p for _, p in sequence]] if full else halves(sequence):
-                at = 0
-                for piece in pieces:
-                    out.append((*piece, number, at))
-                    at += piece[2]
-                number += 1
+        for sequence in place(examples(chunks), limits):
+            at = 0
+            for part in sequence:
+                out.append((*part.piece(), number, at))
+                at += part.end - part.start
+            number += 1
             if len(out) > 20_000:
                 yield out
                 out = []

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm.batches import documents
-from stayframe.llm.columns import once
+from stayframe.llm.columns import once, running
 from stayframe.session import materialize
 
 #: Forms that can begin only where a run of their characters does, or right
@@ -38,26 +38,45 @@ REACH = 80
 #: Share of known identifiers among them and the ordinary words beside a pattern
 #: from which it is trusted, and how many different ones it takes.
 TRUST, SUPPORT = 0.8, 3
-FOUND = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
 
 
 def matches(found: Column, parts: Column) -> Column:
     """Spans of ``found``, the matches of a form, given the ``parts`` of the
     text between them, with the text on either side up to the next match."""
 
-    def step(state: Column, k: Column) -> Column:
+    def step(at: Column, k: Column) -> tuple[Column, Column]:
         value, before = F.get(found, k), F.get(parts, k)
-        start = state["at"] + F.length(before)
+        start = at + F.length(before)
         end = start + F.length(value)
-        span = F.struct(
+        return end, F.struct(
             start.alias("start"), end.alias("end"), value.alias("value"),
             F.right(before, F.lit(REACH)).alias("before"), F.left(F.get(parts, k + 1), F.lit(REACH)).alias("after"),
         )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("spans"))
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), none, step, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(FOUND))
+    return running(F.size(found), step, SPAN)
+
+
+def by_place(words: Column, seeds: Column) -> Column:
+    """Ends of ``words`` and starts of ``seeds`` in text order, each with the
+    other end of its span; none if there are no seeds."""
+
+    def ends(spans: Column, at: str, other: str, seed: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s[at].alias("at"), F.lit(seed).alias("seed"), s[other].alias("other")))
+
+    places = F.array_sort(F.concat(ends(words, "end", "start", False), ends(seeds, "start", "end", True)))
+    return F.when(F.size(seeds) > 0, places).otherwise(F.array().cast("array<struct<at:int,seed:boolean,other:int>>"))
+
+
+def overlaps(places: Column) -> Column:
+    """Whether each word overlaps a seed: one that starts before the word's end
+    reaches beyond its start."""
+
+    def step(reached: Column, k: Column) -> tuple[Column, Column]:
+        place = F.get(places, k)
+        return F.when(place["seed"], F.greatest(reached, place["other"])).otherwise(reached), F.when(~place["seed"], reached > place["other"])
+
+    return F.filter(running(F.size(places), step, "boolean"), lambda flag: flag.isNotNull())
 
 
 def valid(kind: str, spans: Column) -> Column:
@@ -103,10 +122,11 @@ def known_forms(docs: DataFrame) -> DataFrame:
         df.select("doc_id", F.col("identifiers").alias("words"), *(F.col(k).alias(f"{k}_all") for k in FORMS)),
         **{k: valid(k, F.col(f"{k}_all")) for k in FORMS},
     )
-    seeds = F.concat(*FORMS)
+    df = once(df, places=by_place(F.col("words"), F.concat(*FORMS)))
+    df = once(df, seeds=overlaps(F.col("places")))
 
-    def identifier(word: Column) -> Column:
-        seed = F.exists(seeds, lambda s: (s["start"] < word["end"]) & (s["end"] > word["start"]))
+    def identifier(word: Column, k: Column) -> Column:
+        seed = F.coalesce(F.get("seeds", k), F.lit(False))
         return F.struct(
             word["start"].alias("start"),
             (word["start"] + F.length(F.regexp_replace(word["value"], r"[.,;:!?)\]]+$", ""))).alias("end"),
