@@ -14,6 +14,7 @@ holds the article is kept.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -44,24 +45,34 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose start ends an open element of these kinds.
 LOOSE = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Words of class names, ids and roles of blocks that may lie beside the article.
-BESIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?s?|sidebar|side|menu|nav|"
-    r"navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|commentlist|respond|replies|disqus|cookies?|consent|"
-    r"notices?|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|"
-    r"widgets?|toolbar|search|complementary|contentinfo|skip|hidden)(?:$|[\s_\d-])",
-    re.IGNORECASE,
+#: Words that name an advert, and a block that may lie beside the article.
+ADVERTS = set("ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo promos promotion".split())
+BESIDE_WORDS = ADVERTS | set(
+    "banner sidebar side menu nav navbar navigation breadcrumb breadcrumbs header masthead footer comment comments "
+    "commentlist respond replies disqus cookie cookies consent notice notices gdpr popup modal overlay newsletter subscribe "
+    "signup login share sharing social related recommended widget widgets toolbar search complementary contentinfo skip "
+    "hidden".split()
 )
+#: Words that may stand beside them in a name. Any other gives it another meaning:
+#: "related-posts" lies beside an article, "related-work" may be a part of it.
+PLACES = set(
+    "area articles bar block body bottom box button buttons container content form global group icons inner item items left "
+    "link links list main media outer page panel post posts primary right row secondary section site slot stories top unit "
+    "wrap wrapper".split()
+)
+#: Elements of running text. Inside an article their names tell of adverts only.
+WRITING = INLINE | HEADINGS | {"p", "pre", "blockquote", "li", "dt", "dd", "td", "th"}
 
-
-#: A comment, a declaration, or a tag with its slash, name and attributes.
+#: A comment, a declaration, or a tag with its slash, name and attributes. The last
+#: group is set if the page ends within the tag.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"<]*"|'[^'<]*'|["'])*+)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"<]*"|'[^'<]*'|["'])*+)(?:>|(\Z))""", re.DOTALL
 )
+#: Tags where no more are closed: each ends where the next one begins.
+BROKEN = re.compile(r"<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>?")
 #: Elements whose content is text up to their end tag.
 RAW_ENDS = {t: re.compile(rf"</{t}\b", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "iframe", "noscript")}
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=\s|/|=|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 
 @dataclass
@@ -86,8 +97,19 @@ class Doubt:
     article: bool = False
 
 
-def named_beside(attributes: str) -> bool:
-    return any(BESIDE_NAMES.search(name.strip("\"'")) for name in NAMES.findall(attributes))
+def hints(attributes: str) -> tuple[bool, set[str]]:
+    """Whether an element is hidden, and which words for blocks beside the article
+    its class names, id and role consist of."""
+    hidden, words = False, set()
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'").lower()
+        hidden |= name == "hidden" or (name == "aria-hidden" and value == "true")
+        if name in ("class", "id", "role"):
+            for own in value.split():
+                parts = set(re.split(r"[\W\d_]+", own)) - {""}
+                if parts <= BESIDE_WORDS | PLACES:
+                    words |= parts & BESIDE_WORDS
+    return hidden, words
 
 
 class Lines:
@@ -100,10 +122,17 @@ class Lines:
         self.linked = 0
         self.depth = {"a": 0, "article": 0, "main": 0}
         self.open: list[tuple[str, bool, Doubt | None]] = []
+        # Of the open elements: where each kind and the sections are, the blocks, the doubtful ones.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.sections, self.blocks, self.doubtful = [-1], [""], []
         self.doubts: list[Doubt] = []
         self.articles, self.titled = 0, False
         self.beside = at = 0
-        while m := MARKUP.search(html, at):
+        markup = MARKUP
+        while m := markup.search(html, at):
+            if markup is MARKUP and m[4] is not None:
+                markup = BROKEN
+                continue
             self.text(html[at : m.start()])
             at = m.end()
             if not m[2]:
@@ -132,7 +161,7 @@ class Lines:
     def end_line(self) -> None:
         if self.words:
             if text := " ".join(unescape("".join(self.words)).split()):
-                block = next((tag for tag, *_ in reversed(self.open) if tag not in INLINE), "")
+                block = self.blocks[-1]
                 plain, article = max(len(text) - self.linked, 0), self.depth["article"] > 0
                 signs = article + (block == "p") + (2 * plain >= len(text))
                 self.lines.append(Line(text, plain, article or self.depth["main"] > 0, block in HEADINGS, signs >= 2))
@@ -143,20 +172,28 @@ class Lines:
             self.leave(len(self.open) - 1)
         inside = self.depth["article"] or self.depth["main"]
         beside, doubt = tag in BESIDE and not (tag == "header" and inside), None
-        named = bool(attributes) and named_beside(attributes)
+        hidden, words = hints(attributes) if attributes else (False, set())
+        named = bool(words & ADVERTS if inside and tag in WRITING else words)
         if tag in ("article", "main") and not self.beside:
             # Reader comments are often articles too, named as what they are.
             if not named or not self.articles:
                 self.trust_around()
             self.articles += 1
         elif not beside and tag not in SECTIONS:
-            beside = bool(HIDDEN.search(attributes)) or named and tag in INLINE
+            beside = hidden or named and tag in INLINE
             if not beside and not self.beside and (named or tag == "form"):
                 doubt = Doubt(len(self.lines))
                 self.doubts.append(doubt)
         if tag == "h1" and inside and not self.beside and not self.titled:
             self.trust_around()
             self.titled = True
+        self.places[tag].append(len(self.open))
+        if tag in SECTIONS:
+            self.sections.append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(tag)
+        if doubt:
+            self.doubtful.append(doubt)
         self.open.append((tag, beside, doubt))
         self.beside += beside
         if tag in self.depth:
@@ -164,16 +201,23 @@ class Lines:
 
     def trust_around(self) -> None:
         """What is open holds the article or its title."""
-        for *_, around in self.open:
-            if around:
-                around.article = True
+        for around in reversed(self.doubtful):
+            if around.article:
+                break
+            around.article = True
 
     def leave(self, depth: int) -> None:
         """Ends the open element at a depth and all within it."""
         for tag, beside, doubt in reversed(self.open[depth:]):
             self.beside -= beside
+            self.places[tag].pop()
+            if tag in SECTIONS:
+                self.sections.pop()
+            if tag not in INLINE:
+                self.blocks.pop()
             if doubt:
                 doubt.end = len(self.lines)
+                self.doubtful.pop()
             if tag in self.depth:
                 self.depth[tag] -= 1
         del self.open[depth:]
@@ -190,12 +234,8 @@ class Lines:
         self.lines = list(compress(self.lines, kept))
 
     def end(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self.leave(depth)
-                return
-            if self.open[depth][0] in SECTIONS and tag not in SECTIONS:
-                return
+        if (places := self.places.get(tag)) and (tag in SECTIONS or places[-1] > self.sections[-1]):
+            self.leave(places[-1])
 
 
 def dense(lines: list[Line]) -> np.ndarray:
