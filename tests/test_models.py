@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 import math
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from stayframe import preset
 from stayframe.operators.features import unscaled_features
 from stayframe.plans import models, scoring
 from stayframe.plans.features import feature_drift
+from stayframe.plans import run as job
 from stayframe.plans.run import train_then_score
 from stayframe.plans.training import TrainedModel, training_run
 from stayframe.sources import tables
@@ -113,6 +115,21 @@ def test_train_then_score_resumes_from_saved_model(spark, small, run, tmp_path,
     assert "loading the saved model" in caplog.text
 
 
+def test_changed_inputs_are_trained_anew(spark, small, run, tmp_path, monkeypatch):
+    trained, outcomes, model_dir = [], str(tmp_path / "outcomes"), str(tmp_path / "model")
+    shutil.copytree(run.model_dir.removeprefix("file:"), model_dir)
+    monkeypatch.setattr(job, "train", lambda *args: trained.append(args) or run)
+    stays = spark.read.parquet(table_path(small, "stay_outcomes"))
+    stays.write.parquet(outcomes)
+    paths = table_path(small, "train_records"), outcomes, table_path(small, "score_records"), model_dir, str(tmp_path / "pred")
+    train_then_score(spark, *paths, resume=False)
+    train_then_score(spark, *paths)
+    assert len(trained) == 1
+    stays.limit(1).write.mode("append").parquet(outcomes)
+    train_then_score(spark, *paths)
+    assert len(trained) == 2
+
+
 def test_calibration_by_fold(spark, small, run):
     rows = models.calibration_by_fold(spark, small).collect()
     assert sorted((r["fold"] is None, r["fold"]) for r in rows) == [(False, k) for k in range(5)] + [(True, None)]
