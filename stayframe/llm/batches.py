@@ -51,7 +51,8 @@ def map_texts(
                     [pa.array(c, type=f.type) for c, f in zip(cols, out, strict=True)], schema=out
                 )
 
-    return docs.select(*columns).mapInArrow(run, schema)
+    # Plain names, since the call can't take those that need quoting.
+    return docs.select(*columns).toDF(*(f"_{i}" for i in range(len(columns)))).mapInArrow(run, schema)
 
 
 def documents(spark, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Logs often hold a conversation anew after every turn. A hash names each prefix of
 a conversation: the exclusive or of its turns' hashes, which include their places.
+It has 128 bits, so that no two prefixes of a large log share one by chance.
 A conversation that is a shorter prefix of another is an earlier snapshot and goes.
 What remains is rendered.
 
@@ -44,13 +45,15 @@ def numbered(turns: DataFrame) -> DataFrame:
 
 def prefixes(turns: DataFrame) -> DataFrame:
     """``chat``, ``n``, ``n_turns`` and the ``prefix`` hash of the first ``n`` turns."""
-    hashed = turns.select("chat", "piece", "n", "n_turns", F.xxhash64("n", "role", "text").alias("hash"))
-    pieces = hashed.groupBy("chat", "piece").agg(F.bit_xor("hash").alias("own"))
-    upto = F.bit_xor("own").over(Window.partitionBy("chat").orderBy("piece"))
-    pieces = pieces.select("chat", "piece", upto.bitwiseXOR(F.col("own")).alias("before"))
-    within = F.bit_xor("hash").over(Window.partitionBy("chat", "piece").orderBy("n"))
-    rows = hashed.withColumn("within", within).join(pieces, ["chat", "piece"])
-    return rows.select("chat", "n", "n_turns", F.col("within").bitwiseXOR(F.col("before")).alias("prefix"))
+    hashes = {"a": F.xxhash64("n", "role", "text"), "b": F.xxhash64("text", "role", "n")}
+    hashed = turns.select("chat", "piece", "n", "n_turns", *(h.alias(c) for c, h in hashes.items()))
+    pieces = hashed.groupBy("chat", "piece").agg(*(F.bit_xor(c).alias(c) for c in hashes))
+    upto = Window.partitionBy("chat").orderBy("piece")
+    pieces = pieces.select("chat", "piece", *(F.bit_xor(c).over(upto).bitwiseXOR(F.col(c)).alias(f"{c}_before") for c in hashes))
+    within = Window.partitionBy("chat", "piece").orderBy("n")
+    rows = hashed.withColumns({c: F.bit_xor(c).over(within) for c in hashes}).join(pieces, ["chat", "piece"])
+    prefix = F.struct(*(F.col(c).bitwiseXOR(F.col(f"{c}_before")).alias(c) for c in hashes))
+    return rows.select("chat", "n", "n_turns", prefix.alias("prefix"))
 
 
 def maximal_chats(turns: DataFrame) -> DataFrame:
@@ -65,8 +68,9 @@ def maximal_chats(turns: DataFrame) -> DataFrame:
     rows = materialize(numbered(turns))
     hashes = materialize(prefixes(rows))
     shorter = hashes.filter("n < n_turns").select("n", "prefix").distinct()
-    last = hashes.filter("n = n_turns").join(shorter, ["n", "prefix"], "left_anti")
-    kept = last.groupBy("n", "prefix").agg(F.min("chat").alias("chat")).select("chat")
+    # Equal conversations are merged first, so that the join meets each key once.
+    last = hashes.filter("n = n_turns").groupBy("n", "prefix").agg(F.min("chat").alias("chat"))
+    kept = last.join(shorter, ["n", "prefix"], "left_anti").select("chat")
     line = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n"))
     part = F.floor((F.col("n") - 1) / PART_TURNS).cast("int")
     parts = rows.join(kept, "chat").groupBy("chat", "n_turns", part.alias("part")).agg(

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 BLOCK = 256
 
 
+def quoted(df: DataFrame) -> list[str]:
+    """The column names of ``df`` as Spark takes them whatever they hold, dots included."""
+    return ["`" + name.replace("`", "``") + "`" for name in df.columns]
+
+
 def once(df: DataFrame, **columns: Column) -> DataFrame:
     """Adds columns that are computed once for each row, however often they are
     used later; the optimizer would copy plain ones to each use."""

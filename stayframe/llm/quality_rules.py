@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm.batches import documents
-from stayframe.llm.columns import once
+from stayframe.llm.columns import once, quoted
 from stayframe.session import materialize
 
 #: What parts words, apart from the blank.
@@ -197,13 +197,14 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """``row`` (a struct of the document's columns) with its statistics,
     ``base_failed`` (too short or repetitive), ``rule`` (the number of the rule
     that rejects it) and ``kept``. Repeated rows are judged each."""
-    df = text_statistics(docs.select(F.struct(*docs.columns).alias("row")), F.col("row.text"))
+    df = text_statistics(docs.select(F.struct(*quoted(docs)).alias("row")), F.col("row.text"))
     df = once(df, base_failed=too_poor(), rule=verdict(rules))
     return df.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects."""
+    """The rows of ``docs`` that no rule rejects, with all their columns. Null and
+    empty texts are too short and go; repeated rows stay or go together."""
     return judge(docs, learn_rules(docs, labels)).filter("kept").select("row.*")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm.batches import Rows, documents, map_texts
+from stayframe.llm.columns import quoted
 
 Span = tuple[int, int, str]
 
@@ -180,9 +181,9 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
                 out.append((*others, None if missing else new))
             yield out
 
-    types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    found = map_texts(docs, [*(f"`{c}`" for c in columns), F.col("text").isNull(), "text"], work, f"{types}, text string")
-    return found.select([f"`{c}`" for c in docs.columns])
+    types = ", ".join(f"{q} {docs.schema[c].dataType.simpleString()}" for q, c in zip(quoted(docs.drop("text")), columns))
+    found = map_texts(docs, [*quoted(docs.drop("text")), F.col("text").isNull(), "text"], work, f"{types}, text string")
+    return found.select(quoted(docs))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

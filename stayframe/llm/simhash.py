@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayframe.llm.batches import Rows, documents, map_texts
+from stayframe.llm.columns import quoted
 from stayframe.llm.components import connected
 from stayframe.session import materialize
 
@@ -147,7 +148,7 @@ def one_of_each(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     the smallest id, and of rows that share it the one with the smallest text.
     Rows without an id stay."""
     first = near_duplicates(docs.filter("doc_id is not null"), shingle, radius).filter("doc_id = component_id")
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi").select(F.struct(*quoted(docs)).alias("row"))
     rank = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.text"))
     kept = kept.withColumn("rank", rank).filter("rank = 1").select("row.*")
     return kept.union(docs.filter("doc_id is null"))
