@@ -85,6 +85,16 @@ def test_fits_reach_the_least_loss_together(radial):
             assert loss(best) <= loss(best + change) + 1e-7
 
 
+def test_many_rows_take_no_more_tasks_than_cores(spark, radial, monkeypatch):
+    """Each task sends a matrix for every fit, so their number must not grow with the rows."""
+    train, dealt = radial[0], []
+    whole = type(train).repartition
+    monkeypatch.setattr(type(train), "repartition", lambda df, n, *cols: dealt.append(n) or whole(df, n, *cols))
+    monkeypatch.setattr("stayframe.operators.soft_margin.ROWS_PER_TASK", 10)
+    fit_all(train, FEATS, [(Candidate("linear", 1.0), None)], {}, {None: 400})
+    assert dealt == [spark.sparkContext.defaultParallelism]
+
+
 def test_fit_without_rows_or_with_one_class(spark, radial):
     train = radial[0]
     for rows, n in ((train.limit(0), 0), (train.where("label = 0"), 300)):
