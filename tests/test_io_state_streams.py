@@ -209,6 +209,25 @@ def test_csv_quotes_field_counts_and_numbers(spark):
     assert bad == {"2": ["labresult"], "3": ["_row"], "4": ["_row"]}
 
 
+def test_only_files_with_line_breaks_are_read_whole(spark):
+    """A large file without them is read in parts; the rows are the same."""
+    folder = scratch()
+    for name, lines in {"plain": ["1,2,0"] * 5000, "a broken": ['2,3,"0"', '3,"4\nx",1', "4,5,1"]}.items():
+        with open(f"{folder}/{name}.csv", "w") as fh:
+            fh.write("\n".join([",patientunitstayid,hospitaldischargestatus", *lines]) + "\n")
+    found = csv_io.files_with_line_breaks(spark, folder)
+    assert len(found) == 1 and "broken" in found[0]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        valid, quarantine = csv_io.read_outcome_csv(spark, folder)
+        tasks = valid.where("label_row = 1").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1 and valid.count() == 5002
+        assert [(r[0], r["patientunitstayid"]) for r in quarantine.collect()] == [("3", "4\nx")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_outcome_csv_status_is_a_number_or_empty(spark):
     path = scratch() + "/y.csv"
     with open(path, "w") as fh:
