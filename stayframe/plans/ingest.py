@@ -35,10 +35,10 @@ def validate_records(records: DataFrame, out_path: str) -> DataFrame:
     ``status=quarantine`` holds the failing rows with the rules they break,
     ``status=clean`` the rows that pass on. Returns one row per (row_id,
     rule) of the quarantine."""
-    checked = with_failures(records).withColumn(
-        "status", F.when(F.size("failures") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    )
-    checked.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    checked = with_failures(records)
+    # One write for each status: a write of both at once would sort the rows of every task.
+    for status, rows in (("clean", F.size("failures") == 0), ("quarantine", F.size("failures") > 0)):
+        checked.where(rows).write.mode("overwrite").parquet(f"{out_path}/status={status}")
     spark = records.sparkSession
     stored = spark.read.parquet(out_path)
     return stored.where(F.col("status") == "quarantine").select(preset.ROW_ID, F.explode("failures").alias("rule"))
