@@ -17,6 +17,7 @@ from stayframe.sources import csv_io, tables
 from stayframe.sources.keyed_table import KeyedTable, keep_latest
 from stayframe.streaming.activity import run_stay_activity_stream, stay_activity
 from stayframe.streaming.latest_state import latest_state_table, merge_latest, run_latest_measure_stream
+from stayframe.streaming.source import record_stream, run_available
 from stayframe.streaming.validation import run_validation_stream
 
 
@@ -228,6 +229,15 @@ def test_only_files_with_line_breaks_are_read_whole(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_small_files_share_a_batch(spark, odd_log):
+    source, base, batches = scratch() + "/log", scratch(), []
+    odd_log.repartition(5).write.parquet(source)
+    run_available(record_stream(spark, source), lambda df, _: batches.append(df.count()), f"{base}/cp")
+    assert batches == [odd_log.count()]
+    _, clean = run_validation_stream(spark, source, f"{base}/out", f"{base}/cp2")
+    assert len([f for f in os.listdir(f"{base}/cp2/commits") if f.isdigit()]) == 1 and clean.count() > 0
+
+
 def test_outcome_csv_status_is_a_number_or_empty(spark):
     path = scratch() + "/y.csv"
     with open(path, "w") as fh:
