@@ -107,7 +107,7 @@ def apply_batch(groups: KeyedTable, stays: KeyedTable, rows: DataFrame, batch_id
 
 
 def run_stay_activity_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str,
-                             glob: str = "*.parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
+                             glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     groups = KeyedTable(spark, f"{state_dir}/groups", GROUP_KEYS)
     stays = KeyedTable(spark, f"{state_dir}/stays", [preset.STAY])
     stream = record_stream(spark, source_dir, glob, max_files_per_trigger)
