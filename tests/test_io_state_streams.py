@@ -238,6 +238,8 @@ def test_small_files_share_a_batch(spark, odd_log):
     assert len([f for f in os.listdir(f"{base}/cp2/commits") if f.isdigit()]) == 1 and clean.count() > 0
     run_stay_activity_stream(spark, source, f"{base}/activity", f"{base}/cp3")
     assert len([f for f in os.listdir(f"{base}/cp3/commits") if f.isdigit()]) == 1
+    run_latest_measure_stream(spark, source, f"{base}/latest", f"{base}/cp4")
+    assert len([f for f in os.listdir(f"{base}/cp4/commits") if f.isdigit()]) == 1
 
 
 def test_outcome_csv_status_is_a_number_or_empty(spark):
