@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -95,16 +96,22 @@ def word_start_pieces(path: str) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     raw = [bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace("▁", " ").encode() for p in proto.pieces]
 
+    # All pieces are turned back at once, with a byte between them that no text holds.
+    between, codes = b"\xff", [*raw, b"\xff"]
+
     def encode(new: list[str]) -> Iterable[list[int]]:
-        for piece, ids in zip(new, model.encode(new, num_threads=1), strict=True):
-            yield ids if b"".join(map(raw.__getitem__, ids)) == piece.encode() else [0]
+        found = model.encode(new, num_threads=1)
+        back = b"".join(map(codes.__getitem__, chain.from_iterable(chain(ids, (len(raw),)) for ids in found)))
+        return (ids if own == piece.encode() else [0] for piece, ids, own in zip(new, found, back.split(between)))
 
     return Vocabulary(PieceIds(encode, MEMORY), FRAGMENTS.findall, np.array([len(r) for r in raw], np.int32))
 
 
 @lru_cache(maxsize=1)
 def vocabularies(first: str, second: str) -> tuple[Vocabulary, Vocabulary]:
-    """Both tokenizers, built once per worker."""
+    """Both tokenizers, built once per worker. A task has one core, where more
+    threads only cost time."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return byte_level(first), word_start_pieces(second)
 
 
@@ -112,22 +119,38 @@ def joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int32), *parts])
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
+
+
+def before(flags: np.ndarray) -> np.ndarray:
+    """How many of the flags before each one are set."""
+    return np.cumsum(flags, dtype=np.int32) - flags
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values in order, each once, and how often each occurs."""
     values = np.sort(values)
-    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    starts = run_starts(values)
     return values[starts], np.diff(starts, append=len(values))
 
 
-def digests(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, until: np.ndarray) -> list[str]:
+@lru_cache(maxsize=1)
+def written(ids: int) -> list[str]:
+    """Each id below ``ids`` as text before a comma, a bar and a semicolon."""
+    return [f"{i}{mark}" for i in range(ids) for mark in ",|;"]
+
+
+def digests(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, until: np.ndarray, words: list[str]) -> list[str]:
     """SHA-256 of each document's groups as text: ids of the first tokenizer,
     a bar, ids of the second, and a semicolon between groups. ``until`` holds the
     number of groups up to each document's end."""
     stream = np.empty(len(a) + len(b), np.int32)
-    last_a, last_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
-    stream[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 3 * a + last_a
-    stream[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = 3 * b + 2 * last_b
-    words = {code: f"{code // 3}{',|;'[code % 3]}" for code in np.flatnonzero(np.bincount(stream)).tolist()}
+    last_a, last_b = (np.append(g[1:] != g[:-1], np.ones(min(len(g), 1), bool)) for g in (group_a, group_b))
+    upto_a, upto_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+    stream[np.arange(len(a)) + np.concatenate([[0], upto_b])[group_a]] = 3 * a + last_a
+    stream[np.arange(len(b)) + upto_a[group_b]] = 3 * b + 2 * last_b
     ends = (np.searchsorted(group_a, until) + np.searchsorted(group_b, until)).tolist()
     texts = ("".join(map(words.__getitem__, stream[s:e].tolist())) for s, e in zip([0, *ends], ends))
     return [hashlib.sha256(t[:-1].encode()).hexdigest() if t else "" for t in texts]
@@ -138,7 +161,7 @@ def bitmaps(pair: np.ndarray, place: np.ndarray, rows: int) -> Iterator[tuple[np
     sorted pairs: the places themselves, or all of the block's bits if shorter."""
     if not len(pair):
         return
-    starts = np.flatnonzero(np.diff(pair, prepend=-1))
+    starts = run_starts(pair)
     sizes, width = np.diff(starts, append=len(pair)), -(-rows // 8)
     dense = 2 * sizes > width
     for flag in (False, True):
@@ -167,18 +190,22 @@ def aligned_block(ids: list, texts: list[str], first: Vocabulary, second: Vocabu
     n_a, n_b = np.array([len(t) for t in tokens_a]), np.array([len(t) for t in tokens_b])
     doc_ends = np.concatenate([[0], ends_a])[np.cumsum(n_a)]
     # Between two neighbouring cuts lies one token of each side: a link.
-    cuts = distinct(np.concatenate([ends_a, ends_b]))[0]
-    at_a, at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-    shared = cuts[(ends_a[at_a] == cuts) & (ends_b[at_b] == cuts)] if len(cuts) else cuts
+    cut_a, cut_b = np.zeros((2, 1 + doc_ends.max(initial=0)), bool)
+    cut_a[ends_a], cut_b[ends_b] = True, True
+    cuts = np.flatnonzero(cut_a | cut_b)
+    at_a, at_b = before(cut_a[cuts]), before(cut_b[cuts])
+    shared = np.flatnonzero(cut_a & cut_b)
+    group_a, group_b = before(cut_b[ends_a]), before(cut_a[ends_b])
     until = np.searchsorted(shared, doc_ends, "right")
-    place = np.searchsorted(doc_ends, cuts)
+    n_links = np.diff(np.searchsorted(cuts, doc_ends, "right"), prepend=0)
+    place = np.repeat(np.arange(len(texts)), n_links)
     yield {
         "place": np.arange(len(texts)), "doc_id": ids, "n_a": n_a, "n_b": n_b,
-        "n_groups": np.diff(until, prepend=0), "n_links": np.bincount(place, minlength=len(texts)),
-        "groups_sha256": digests(a, b, np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b), until),
+        "n_groups": np.diff(until, prepend=0), "n_links": n_links,
+        "groups_sha256": digests(a, b, group_a, group_b, until, written(max(len(first.lengths), len(second.lengths)))),
     }
     pair = a[at_a].astype(np.int64) * len(second.lengths) + b[at_b]
-    del cuts, at_a, at_b, shared, ends_a, ends_b
+    del cuts, at_a, at_b, shared, ends_a, ends_b, cut_a, cut_b, group_a, group_b
     held, times = distinct(pair * len(texts) + place)
     pair, place, beyond = held // len(texts), held % len(texts), times - 1
     for plane in range(1 + int(beyond.max(initial=0)).bit_length()):

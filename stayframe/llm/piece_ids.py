@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import accumulate, batched, chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct pieces a worker remembers before it starts anew.
+#: Distinct pieces a worker remembers before it forgets those not in use.
 MEMORY = 400_000
+#: Pieces whose ids are packed at once.
+PACKED = 10_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -55,11 +57,13 @@ class PieceIds:
 
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
         """The ids of each text, given as its pieces."""
-        pieces = set(chain.from_iterable(texts))
-        new = [p for p in pieces if p not in self.known]
+        pieces = set().union(*texts)
+        new = list(pieces.difference(self.known))
         if len(self.known) + len(new) > self.memory:
-            self.known.clear()
-            new = list(pieces)
-        for piece, ids in zip(new, self.encode_new(new), strict=True):
-            self.known[piece] = np.array(ids, "<u4").tobytes()
+            self.known = {p: self.known[p] for p in pieces.difference(new)}
+        for part in batched(zip(new, self.encode_new(new), strict=True), PACKED):
+            names, ids = zip(*part)
+            packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            ends = [0, *accumulate(4 * len(i) for i in ids)]
+            self.known.update(zip(names, (packed[s:e] for s, e in zip(ends, ends[1:]))))
         return [b"".join(map(self.known.__getitem__, t)) for t in texts]

@@ -6,6 +6,7 @@ remembered.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import regex
@@ -13,6 +14,8 @@ import regex
 from stayframe.llm.byte_pairs import SPLIT
 
 CUT = regex.compile(SPLIT)
+#: The same for ASCII texts, in a pattern that takes half the time.
+CUT_ASCII = re.compile(SPLIT.replace(r"[^\s\p{L}\p{N}]", r"[^\sA-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"), re.ASCII)
 #: Characters met so far whose category is settled.
 settled: set[str] = set()
 
@@ -31,4 +34,6 @@ def all_settled(text: str) -> bool:
 def pre_tokens(text: str) -> list[str]:
     """The text's pre-tokens. A text with an unsettled character stays whole,
     for the tokenizer itself to cut."""
-    return CUT.findall(text) if text.isascii() or all_settled(text) else [text]
+    if text.isascii():
+        return CUT_ASCII.findall(text)
+    return CUT.findall(text) if all_settled(text) else [text]

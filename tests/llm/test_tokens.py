@@ -7,11 +7,13 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from stayframe.llm import alignment, token_counts
+from stayframe.llm.piece_ids import PieceIds
 
 SCHEMA = "doc_id long, text string, n_tokens int, block int"
 PROSE = "The reed bends, and it's the river that moves on past 12 old mills.\nNothing else stirs; even the heron waits. "
@@ -115,3 +117,17 @@ def test_pair_counts_come_from_bitmaps_of_both_kinds(spark):
     assert (most["documents"], most["links"]) == (159, 90 + 45 + 60)
     found = alignment.document_alignment(made, path("byte_bpe_50k.json"), path("piece_bpe_32k.model"))
     assert Counter(tuple(r)[1:] for r in found.collect()) == Counter(plain_alignment(texts))
+
+
+def test_pieces_in_use_are_not_forgotten():
+    asked = []
+
+    def encode(new):
+        asked.extend(new)
+        return [[len(p), 7] for p in new]
+
+    pieces = PieceIds(encode, memory=3)
+    for texts in ([["a", "bb"]], [["a", "ccc", "dddd", "a"], []]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in pieces.encode(texts)]
+        assert found == [[i for p in t for i in (len(p), 7)] for t in texts]
+    assert sorted(asked) == ["a", "bb", "ccc", "dddd"]
