@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayframe.operators import metrics
 from stayframe.operators.calibration import fit_platt
-from stayframe.operators.kernel import near_squared_distances, nystrom_projection, rbf, squared_distances
+from stayframe.operators.kernel import near_squared_distances, nystrom_projection, pick_landmarks, rbf, squared_distances
 from stayframe.operators.soft_margin import NARROW, Candidate, fit_all
 
 FEATS = ["x0", "x1", "x2", "x3"]
@@ -114,3 +114,16 @@ def test_platt_probabilities_are_monotone_and_calibrated(spark):
     assert all(0 < p < 1 for p in ps)
     assert all(a <= b for a, b in zip(ps, ps[1:]))
     assert abs(np.mean(ps) - labels.mean()) < 0.03
+
+
+def test_landmarks_come_from_one_task(spark, radial):
+    context, rows = spark.sparkContext, radial[0].repartition(6).localCheckpoint()
+    hashed = rows.selectExpr("*", "conv(substring(md5(concat('7:landmark:', row_id)), 1, 15), 16, 10) + 0L AS h")
+    expected = [list(r) for r in hashed.orderBy("h").limit(20).select(*FEATS).toPandas().to_numpy()]
+    context.setJobGroup("landmarks", "")
+    found = pick_landmarks(rows, FEATS, 20, 7)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found.tolist() == expected
+    tracker = context.statusTracker()
+    last = max(s for job in tracker.getJobIdsForGroup("landmarks") for s in tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(last).numTasks == 1
