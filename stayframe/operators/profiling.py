@@ -98,8 +98,11 @@ def top_stays_by_records(records: DataFrame, k: int = 10) -> DataFrame:
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Groups of rows equal in every column but row_id (nulls equal)."""
     cols = [c for c in records.columns if c != preset.ROW_ID]
+    # Moved first: most rows have no copy, so counting before the shuffle would
+    # only hold a whole file split in memory.
     return (
-        records.groupBy(*cols)
+        records.repartition(*cols)
+        .groupBy(*cols)
         .agg(F.min(preset.ROW_ID).alias("first_row_id"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
         .select("first_row_id", preset.STAY, "n_copies")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stayframe import preset
 from stayframe.operators.blocks import chart_latest_discovered, chart_latest_pivot
 from stayframe.operators.features import feature_table, unscaled_features
+from stayframe.operators.profiling import duplicate_records
 from stayframe.sources.tables import RECORD_LOG_SCHEMA
 
 COLS = [f.name for f in RECORD_LOG_SCHEMA.fields]
@@ -107,6 +108,16 @@ def test_null_offsets_duplicates_and_null_stay(spark, hand):
     assert one["cap_normal"] == 1 and one["cap_gt_2s"] == 0
 
 
+def test_duplicates_are_counted_after_the_shuffle(spark, hand):
+    first = hand.where("row_id = 1")
+    copies = first.withColumn("row_id", F.explode(F.array(*[F.lit(n).cast("long") for n in (900, 901)])))
+    found = duplicate_records(hand.unionByName(copies))
+    assert [tuple(r) for r in found.collect()] == [(1, first.first()["patientunitstayid"], 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # What is below the last exchange holds no groups in memory.
+    assert "Aggregate" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+
+
 def test_latest_of_every_chart_type(spark, hand):
     found, fixed = by_stay(chart_latest_discovered(hand)), by_stay(chart_latest_pivot(hand))
     assert set(found) == set(fixed)
