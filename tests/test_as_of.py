@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayframe import preset
 from stayframe.operators.as_of import latest_as_of
-from stayframe.operators.blocks import lab_specs
+from stayframe.operators.blocks import all_specs, lab_specs
 from stayframe.operators.features import prediction_time_features
 from stayframe.plans import features
 from stayframe.sources import tables
@@ -69,6 +69,27 @@ def test_a_long_stay_is_carried_over_many_chunks(spark):
     assert all(value == offset // 700 * 700 for offset, value in found)
 
 
+def test_long_and_short_stays_agree(spark, sf001):
+    """Ordinary stays, all stays and only some of them carried in chunks."""
+    records, times = tables.train_records(spark, sf001), tables.prediction_times(spark, sf001)
+    moments = times.select(preset.STAY, F.col("prediction_offset").alias("offset"))
+    sizes = [r["count"] for r in records.where("offset is not null").groupBy(preset.STAY).count().orderBy("count").collect()]
+    found = [
+        sorted(map(str, latest_as_of(records, moments, all_specs(), long_stay=n).collect())) for n in (10**6, sizes[len(sizes) // 2], 1)
+    ]
+    assert len(found[0]) > 100
+    assert found[0] == found[1] == found[2]
+
+
+def test_records_are_shuffled_once(spark, sf001):
+    """The log is far larger than the moments, so each further shuffle or stored copy of it would take as much disk again."""
+    records, times = tables.train_records(spark, sf001), tables.prediction_times(spark, sf001)
+    moments = times.select(preset.STAY, F.col("prediction_offset").alias("offset"))
+    plan = latest_as_of(records, moments, all_specs())._jdf.queryExecution().executedPlan().toString()
+    assert "train_records.parquet" in plan  # not a stored copy
+    assert plan.count("Exchange hashpartitioning") == 2  # the moments are made distinct
+
+
 def test_later_records_change_nothing(spark, sf001):
     records = tables.train_records(spark, sf001)
     times = tables.prediction_times(spark, sf001)
