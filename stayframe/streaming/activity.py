@@ -14,7 +14,7 @@ group.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,50 +24,42 @@ from stayframe.operators.latest import measure_rows
 from stayframe.operators.profiling import flag_late_rows
 from stayframe.session import fresh_path
 from stayframe.sources.tables import table_path
-from stayframe.sources.keyed_table import KeyedTable
+from stayframe.sources.keyed_table import KeyedTable, Merge
 from stayframe.streaming.source import record_stream, run_available
 
 GROUP_KEYS = [preset.STAY, "family", "measure"]
 
 
-def _apply_once(combine: Callable[[], dict[str, Column]]):
+def _apply_once(combine: Callable[[Column, Column], dict[str, Column]]) -> Merge:
     """Merge rule: an old row already holding the batch stays as it is;
     otherwise the batch's row is combined with the old one."""
 
-    def merge(rows: DataFrame, keys) -> DataFrame:
-        new_fields = combine()
-        fields = [c for c in rows.columns if c not in keys and c != "is_update"]
-        agg = rows.groupBy(*keys).agg(
-            F.max(F.when(~F.col("is_update"), F.struct(*[F.col(c) for c in fields]))).alias("old"),
-            F.max(F.when(F.col("is_update"), F.struct(*[F.col(c) for c in fields]))).alias("new"),
-        )
-        keep_old = F.col("new").isNull() | (F.col("old")["last_batch"] >= F.col("new")["last_batch"])
-        take_new = F.col("old").isNull()
-        out = []
-        for c in fields:
-            combined = new_fields.get(c, F.col("new")[c])
-            out.append(
-                F.when(keep_old & F.col("old").isNotNull(), F.col("old")[c])
-                .when(take_new, F.col("new")[c])
-                .otherwise(combined)
-                .alias(c)
-            )
-        return agg.select(*keys, *out, F.lit(False).alias("is_update"))
+    def merge(payload: Sequence[str]) -> Column:
+        fields = [c for c in payload if c != "is_update"]
+        old = F.max(F.when(~F.col("is_update"), F.struct(*fields)))
+        new = F.max(F.when(F.col("is_update"), F.struct(*fields)))
+        combined = combine(old, new)
+        keep_old = old.isNotNull() & (new.isNull() | (old["last_batch"] >= new["last_batch"]))
+        out = [
+            F.when(keep_old, old[c]).when(old.isNull(), new[c]).otherwise(combined.get(c, new[c])).alias(c)
+            for c in fields
+        ]
+        return F.struct(*out, F.lit(False).alias("is_update"))
 
     return merge
 
 
 GROUP_MERGE = _apply_once(
-    lambda: {
-        "max_offset": F.greatest(F.col("old")["max_offset"], F.col("new")["max_offset"]),
-        "prev_max": F.col("old")["max_offset"],
+    lambda old, new: {
+        "max_offset": F.greatest(old["max_offset"], new["max_offset"]),
+        "prev_max": old["max_offset"],
     }
 )
 STAY_MERGE = _apply_once(
-    lambda: {
-        "n_rows": F.col("old")["n_rows"] + F.col("new")["n_rows"],
-        "n_late": F.col("old")["n_late"] + F.col("new")["n_late"],
-        "max_offset": F.greatest(F.col("old")["max_offset"], F.col("new")["max_offset"]),
+    lambda old, new: {
+        "n_rows": old["n_rows"] + new["n_rows"],
+        "n_late": old["n_late"] + new["n_late"],
+        "max_offset": F.greatest(old["max_offset"], new["max_offset"]),
     }
 )
 

@@ -13,7 +13,7 @@ from table_checks import data_root
 from stayframe.operators import validation
 from stayframe.operators.latest import latest_per_measure, measure_rows
 from stayframe.operators.profiling import late_records
-from stayframe.sources import csv_io, tables
+from stayframe.sources import csv_io, keyed_table, tables
 from stayframe.sources.keyed_table import KeyedTable, keep_latest
 from stayframe.streaming.activity import run_stay_activity_stream, stay_activity
 from stayframe.streaming.latest_state import latest_state_table, merge_latest, run_latest_measure_stream
@@ -310,3 +310,29 @@ def test_updates_write_changed_rows_and_versions_are_merged(spark):
     assert stored <= 2 * 50 + 12
     again.merge_versions(most=1)
     assert {r[0]: (r[1], r[2]) for r in again.read().collect()} == expected
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_an_update_is_merged_in_one_shuffle(spark, monkeypatch, few):
+    """Whether or not only the stored rows of its keys are read."""
+    monkeypatch.setattr(keyed_table, "FEW_ROWS", few)
+    t = KeyedTable(spark, scratch() + "/t", ["stay"], buckets=2)
+    kind = "stay long, run long, note string"
+    t.upsert(spark.createDataFrame([(1, 1, "a"), (2, 1, None), (None, 1, "c"), (4, 5, "d")], kind), keep_latest(["run"]))
+    plans, write = [], t._write
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *args)
+
+    monkeypatch.setattr(t, "_write", watched)
+    assert t.upsert(spark.createDataFrame([(2, 2, None), (None, 2, "n"), (3, 2, "x"), (4, 4, "old")], kind), keep_latest(["run"])) == 3
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [1]
+    assert set(map(tuple, t.read().collect())) == {(1, 1, "a"), (2, 2, None), (None, 2, "n"), (3, 2, "x"), (4, 5, "d")}
+
+
+def test_updates_store_no_negative_zero(spark):
+    t = KeyedTable(spark, scratch() + "/t", ["stay"], buckets=2)
+    t.upsert(spark.createDataFrame([(1, 1.0), (2, -0.0)], "stay long, run double"), keep_latest(["stay"]))
+    assert t.upsert(spark.createDataFrame([(2, 0.0), (3, -0.0), (4, None)], "stay long, run double"), keep_latest(["stay"])) == 2
+    assert str(t.read().where("stay > 2").orderBy("stay").collect()) == "[Row(stay=3, run=0.0), Row(stay=4, run=None)]"
